@@ -171,7 +171,7 @@ STAGED_DRIVERS_SQL = latest_sql(CLEAN_DRIVERS_SQL, "driver_id", "updated_at", _D
 
 _RIDER_COLS = ["rider_id", "signup_date", "country", "referral_code", "created_at"]
 STAGED_RIDERS_SQL = latest_sql(
-    f"select rider_id, cast(signup_date as timestamp) as signup_date, lower({trim_sql('country')}) as country, "
+    f"select rider_id, timezone('UTC', cast(signup_date as timestamp)) as signup_date, lower({trim_sql('country')}) as country, "
     "referral_code, created_at from riders where rider_id is not null",
     "rider_id", "created_at", _RIDER_COLS)
 
@@ -187,7 +187,7 @@ STAGED_PAYMENTS_SQL = latest_sql(
 _CITY_COLS = ["city_id", "city_name", "country", "launch_date"]
 STAGED_CITIES_SQL = latest_sql(
     f"select city_id, lower({trim_sql('city_name')}) as city_name, lower({trim_sql('country')}) as country, "
-    "cast(launch_date as timestamp) as launch_date from cities where city_id is not null",
+    "timezone('UTC', cast(launch_date as timestamp)) as launch_date from cities where city_id is not null",
     "city_id", "launch_date", _CITY_COLS)
 
 _EVENT_COLS = ["event_id", "driver_id", "status", "event_timestamp"]

@@ -33,6 +33,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "rid
         SparkSession.builder.master(f"local[{cores}]").appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     for k, v in RECOMMENDED_CONF.items():
