@@ -107,19 +107,19 @@ def surge_thresholds(staged_trips: DataFrame, exact: bool = False, accuracy: int
             "avg_surge", "max_surge", "total_trips_analysed",
         )
     per_value = s.groupBy("m").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_value.agg(F.sum("n").alias("total"))
-    cum = per_value.withColumn("cum", F.sum("n").over(Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)))
-    stats = cum.crossJoin(totals).agg(
+    ordered = Window.orderBy("m")
+    ranked = per_value.select(
+        "m", "n",
+        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
+        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
+    )
+    return ranked.agg(
         F.min(F.when(F.col("cum") * 100 >= F.col("total") * 95, F.col("m"))).alias("p95_surge"),
         F.min(F.when(F.col("cum") * 100 >= F.col("total") * 99, F.col("m"))).alias("p99_surge"),
-    )
-    basic = s.agg(
-        F.avg("m").alias("avg_surge"),
+        (F.sum(F.col("m") * F.col("n")) / F.sum("n")).alias("avg_surge"),
         F.max("m").alias("max_surge"),
-        F.count(F.lit(1)).alias("total_trips_analysed"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_trips_analysed"),
     )
-    return stats.crossJoin(basic).select(
-        "p95_surge", "p99_surge", "avg_surge", "max_surge", "total_trips_analysed")
 
 
 # -- flags and revenue as column steps over one trip/payment join -----------
