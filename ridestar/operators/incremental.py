@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.operators.joins import broadcast_if_small
@@ -67,26 +67,32 @@ def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(batch)
 
 
-def _newer_or_equal(new: Column, old: Column) -> Column:
-    """``new`` is not older than ``old``, with NULL the lowest version."""
-    return (new >= old) | old.isNull()
+def guarded_upsert(target: DataFrame | None, batch: DataFrame, key: str, version: str,
+                   tie_break: list[str] | None = None) -> DataFrame:
+    """Upsert in which a stored row is replaced only by a row that ranks at least as high.
 
-
-def guarded_upsert(target: DataFrame | None, batch: DataFrame, key: str, version: str) -> DataFrame:
-    """Upsert in which a stored row is replaced only by a row that is not older.
-
-    ``batch`` must already hold one row per key.  Replaying a batch, or a
-    batch arriving out of order, therefore never moves a key backwards.
+    Rows rank by ``version`` (NULL lowest), then, among equal versions, by
+    the ``tie_break`` columns (default: all other columns) in the same order
+    :func:`ridestar.operators.dedup.latest_per_key` uses.  So however batches
+    are split, ordered or replayed, the table converges to the full load's
+    rows.  ``batch`` must already hold one row per key.
     """
     if target is None:
         return batch
-    stored = target.select(F.col(key), F.col(version).alias("__stored_version"), F.lit(True).alias("__stored"))
+    if tie_break is None:
+        tie_break = [c for c in batch.columns if c not in (key, version)]
+    aligned = align_columns(target, batch)
+    stored = aligned.select(F.col(key), F.col(version).alias("__sv"), F.struct(*tie_break).alias("__st"),
+                            F.lit(True).alias("__stored"))
     cand = batch.join(stored, key, "left")
-    winners = cand.where(
-        F.col("__stored").isNull() | _newer_or_equal(F.col(version), F.col("__stored_version"))
-    ).drop("__stored", "__stored_version")
+    new_v, old_v = F.col(version), F.col("__sv")
+    newer = (new_v > old_v) | (new_v.isNotNull() & old_v.isNull())
+    # latest_per_key keeps the smallest tie-break tuple among equal versions.
+    tied_and_first = new_v.eqNullSafe(old_v) & (F.struct(*tie_break) <= F.col("__st"))
+    winners = cand.where(F.col("__stored").isNull() | newer | tied_and_first).drop(
+        "__stored", "__sv", "__st")
     keys = broadcast_if_small(winners.select(key))
-    kept = align_columns(target, batch).join(keys, key, "left_anti")
+    kept = aligned.join(keys, key, "left_anti")
     return kept.unionByName(winners)
 
 

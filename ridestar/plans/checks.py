@@ -27,7 +27,7 @@ from ridestar.plans.declared_checks import (
     TRIP_STATUSES,
 )
 from ridestar.plans.history import HISTORY_TABLE
-from ridestar.plans.models import RawModels
+from ridestar.plans.models import RawModels, fact_models
 from ridestar.sources.raw import read_raw
 from ridestar.sources.schemas import KEYS
 
@@ -295,19 +295,19 @@ def completed_without_duration(enriched: DataFrame) -> DataFrame:
 
 
 def run_test_negative_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
-    return negative_revenue(RawModels(spark, raw_root).fct_trips)
+    return negative_revenue(fact_models(spark, raw_root).fct_trips)
 
 
 def run_test_non_positive_duration(spark: SparkSession, raw_root: str) -> DataFrame:
-    return non_positive_duration(RawModels(spark, raw_root).fct_trips)
+    return non_positive_duration(fact_models(spark, raw_root).fct_trips)
 
 
 def run_test_unpaid_completed_trips(spark: SparkSession, raw_root: str) -> DataFrame:
-    return unpaid_completed_trips(RawModels(spark, raw_root).fct_trips)
+    return unpaid_completed_trips(fact_models(spark, raw_root).fct_trips)
 
 
 def run_completed_trips_without_successful_payment(spark: SparkSession, raw_root: str) -> DataFrame:
-    return unpaid_completed_trips(RawModels(spark, raw_root).fct_trips, include_missing=True)
+    return unpaid_completed_trips(fact_models(spark, raw_root).fct_trips, include_missing=True)
 
 
 def run_check_completed_trip_duration(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -319,7 +319,7 @@ def run_declared_tests(spark: SparkSession, raw_root: str, as_of=None) -> DataFr
     from ridestar.plans import trips as trip_models
     from ridestar.plans.history import build_history
 
-    m = RawModels(spark, raw_root, as_of)
+    m = fact_models(spark, raw_root, as_of)
     tables = {("raw", t): m.raw(t) for t in RAW_TABLES}
     tables.update({
         ("staged", "trips"): m.staged_trips, ("staged", "drivers"): m.staged_drivers,
@@ -340,7 +340,7 @@ def run_declared_tests(spark: SparkSession, raw_root: str, as_of=None) -> DataFr
     return run_checks(spark, tables, ALL_CHECKS)
 
 
-# -- reference SQL (bodies over a ``fct`` or ``enriched`` view) ----------------
+# -- the same results in DuckDB SQL (bodies over a ``fct`` or ``enriched`` view) ----------------
 
 NEGATIVE_REVENUE_BODY = "select trip_id, net_revenue from fct where is_revenue_realised and net_revenue < 0"
 

@@ -113,7 +113,7 @@ def driver_city_performance(enriched: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- the same results in DuckDB SQL (used by tests) --------------------------
 
 def driver_trip_summary_sql(as_of: str) -> str:
     return with_views({"enriched": ENRICHED_TRIPS_SQL}, f"""

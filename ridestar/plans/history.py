@@ -104,7 +104,7 @@ def run_check_rating_range(spark: SparkSession, raw_root: str) -> DataFrame:
     return rating_out_of_range(build_history(spark, raw_root))
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- the same results in DuckDB SQL (used by tests) --------------------------
 
 def history_sql() -> str:
     """Closed form of the history: one row per driver and distinct version time."""

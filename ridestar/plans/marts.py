@@ -49,7 +49,7 @@ def dim_cities(staged_cities: DataFrame) -> DataFrame:
     return staged_cities.select(*DIM_CITY_COLUMNS)
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- the same results in DuckDB SQL (used by tests) --------------------------
 
 def dim_drivers_sql(as_of: str) -> str:
     summary = driver_trip_summary_sql(as_of)

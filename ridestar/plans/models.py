@@ -15,26 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.plans import drivers, marts, reports, riders, staging, trips
 from ridestar.sources.raw import read_raw
+from ridestar.sources.store import TableStore, new_run_folder
+
+
+def fact_models(spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None) -> RawModels:
+    """Models whose staged trips and payments are stored once under the shared work folder."""
+    return RawModels(spark, raw_root, as_of, TableStore(spark, new_run_folder(spark, "staged")))
 
 
 class RawModels:
-    """The model layers computed from the raw tables of one folder."""
+    """The model layers computed from the raw tables of one folder.
+
+    With ``store`` the staged trips and payments are written there once and
+    read back: the trip fact reads staged trips twice (the trips themselves
+    and the global surge percentiles), and Spark does not share that
+    deduplication shuffle between the two branches, so storing it halves
+    the work on the largest table and cuts the lineage.
+    """
 
-    def __init__(self, spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None):
+    def __init__(self, spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None,
+                 store: TableStore | None = None):
         self.spark = spark
         self.raw_root = raw_root
         self.as_of = as_of
+        self.store = store
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.raw_root, name)
 
+    def _kept(self, name: str, df: DataFrame) -> DataFrame:
+        return df if self.store is None else self.store.write(name, df)
+
     @cached_property
     def staged_trips(self) -> DataFrame:
-        return staging.stage_trips(self.raw("trips"))
+        return self._kept("staged_trips", staging.stage_trips(self.raw("trips")))
 
     @cached_property
     def staged_payments(self) -> DataFrame:
-        return staging.stage_payments(self.raw("payments"))
+        return self._kept("staged_payments", staging.stage_payments(self.raw("payments")))
 
     @cached_property
     def staged_cities(self) -> DataFrame:
@@ -117,7 +135,7 @@ def run_surge_thresholds_exact(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def run_trips_flagged(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per trip fraud signals, score and tier (thresholds from the exact percentiles)."""
-    m = RawModels(spark, raw_root)
+    m = fact_models(spark, raw_root)
     return trips.flag_trips(m.enriched, m.staged_payments, m.thresholds_exact)
 
 
@@ -155,23 +173,23 @@ def run_driver_city_performance(spark: SparkSession, raw_root: str) -> DataFrame
 # -- reports ------------------------------------------------------------------
 
 def run_daily_city_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.daily_city_revenue(RawModels(spark, raw_root).fct_trips)
+    return reports.daily_city_revenue(fact_models(spark, raw_root).fct_trips)
 
 
 def run_revenue_split(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.revenue_split(RawModels(spark, raw_root).fct_trips)
+    return reports.revenue_split(fact_models(spark, raw_root).fct_trips)
 
 
 def run_payment_failure_rate(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.payment_failure_rate(RawModels(spark, raw_root).fct_trips)
+    return reports.payment_failure_rate(fact_models(spark, raw_root).fct_trips)
 
 
 def run_surge_impact(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.surge_impact(RawModels(spark, raw_root).fct_trips)
+    return reports.surge_impact(fact_models(spark, raw_root).fct_trips)
 
 
 def run_fraud_monitor(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.fraud_monitor(RawModels(spark, raw_root).fct_trips)
+    return reports.fraud_monitor(fact_models(spark, raw_root).fct_trips)
 
 
 def run_top_drivers(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:

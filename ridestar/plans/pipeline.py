@@ -42,9 +42,9 @@ def _write_mart(spark: SparkSession, name: str, df: DataFrame, key: str) -> Data
 
 def run_build_fct_trips(spark: SparkSession, raw_root: str) -> DataFrame:
     """Build the trip fact from raw trips, cities and payments, write it and validate its key."""
-    from ridestar.plans.models import RawModels
+    from ridestar.plans.models import fact_models
 
-    return _write_mart(spark, "fct_trips", RawModels(spark, raw_root).fct_trips, "trip_id")
+    return _write_mart(spark, "fct_trips", fact_models(spark, raw_root).fct_trips, "trip_id")
 
 
 def run_build_dim_drivers(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:

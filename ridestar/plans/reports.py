@@ -109,7 +109,7 @@ def driver_churn(dim_drivers: DataFrame) -> DataFrame:
     )
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- the same results in DuckDB SQL (used by tests) --------------------------
 
 DAILY_CITY_REVENUE_SQL = with_views(FCT_TRIPS_VIEWS, """
 select trip_date, city_id, count(*) as total_trips,

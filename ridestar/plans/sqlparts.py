@@ -1,6 +1,6 @@
-"""Small builders for the reference SQL kept beside each model.
+"""Small builders for the DuckDB SQL kept beside each model.
 
-The reference SQL states in plain DuckDB SQL what a model returns; tests run
+The DuckDB SQL states in plain DuckDB SQL what a model returns; tests run
 it over the same Parquet tables and compare.  These helpers keep the shared
 idioms (trimming Unicode white space, latest row per key) identical
 everywhere.

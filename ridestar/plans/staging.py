@@ -149,7 +149,7 @@ def run_stage_cities(spark: SparkSession, raw_root: str) -> DataFrame:
     return publish_view(staged_from_raw(spark, raw_root, "cities"), "staged_cities")
 
 
-# -- reference SQL (DuckDB, over the raw tables as views) ---------------------
+# -- the same results in DuckDB SQL (over the raw tables as views; used by tests) ---------------------
 
 _TRIP_COLS = ["trip_id", "rider_id", "driver_id", "vehicle_id", "city_id", "requested_at", "pickup_at",
               "dropoff_at", "status", "estimated_fare", "actual_fare", "surge_multiplier",

@@ -231,7 +231,7 @@ def fct_trips(enriched: DataFrame, staged_payments: DataFrame, thresholds: DataF
     return add_flag_columns(add_revenue_columns(joined), thresholds).select(*_fact_columns())
 
 
-# -- reference SQL ----------------------------------------------------------
+# -- the same results in DuckDB SQL (used by tests) --------------------------
 
 COLLAPSED_PAYMENTS_SQL = (
     "select trip_id, max(payment_id) as payment_id, max(payment_status) as payment_status, "

@@ -35,8 +35,9 @@ def shared_work_root(spark: SparkSession) -> str:
     if not root:
         root = tempfile.mkdtemp(prefix="ridestar-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        # Registers the folder for this session; later calls find it via getCheckpointDir().
         spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 

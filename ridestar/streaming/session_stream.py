@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ridestar.operators.dedup import latest_per_key
 from ridestar.operators.incremental import guarded_upsert
+from ridestar.operators.joins import broadcast_if_small
 from ridestar.plans.drivers import online_sessions
 from ridestar.plans.loads import staged_name
 from ridestar.plans.staging import clean_driver_status_events
@@ -52,6 +53,9 @@ def apply_event_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
         touched = touched.unionByName(replaced.select("driver_id", "event_timestamp"))
     first_touch = (touched.where(F.col("event_timestamp").isNotNull())
                    .groupBy("driver_id").agg(F.min("event_timestamp").alias("__touch")))
+    # One row per touched driver: broadcast (after a size check) so stored events are
+    # never shuffled by driver, however many events a hot driver has.
+    first_touch = broadcast_if_small(first_touch)
     if old_events is None:
         cuts = first_touch.withColumnRenamed("__touch", "__cut")
     else:
@@ -60,7 +64,7 @@ def apply_event_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
             .groupBy(old_events["driver_id"]).agg(F.max("event_timestamp").alias("__prev"))
         cuts = first_touch.join(before, _null_safe(first_touch, before, "driver_id"), "left").select(
             first_touch["driver_id"], F.coalesce(F.col("__prev"), F.col("__touch")).alias("__cut"))
-    cuts = store.write("session_cuts", cuts, version=version)
+    cuts = broadcast_if_small(store.write("session_cuts", cuts, version=version))
 
     tail = events.join(cuts, _null_safe(events, cuts, "driver_id")) \
         .where(F.col("event_timestamp") >= F.col("__cut")).select(events["*"])

@@ -1,44 +1,21 @@
-"""Shared fixtures: one local Spark session, DuckDB over the same tables, result comparison."""
+"""Shared fixtures: one local Spark session and the folders of raw tables."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
-import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+sys.path.insert(0, str(Path(__file__).resolve().parent))
 
-RIDE_TABLES = ["trips", "payments", "drivers", "riders", "cities", "driver_status_events"]
-
-
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from support import data_dir, make_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    from pyspark.sql import SparkSession
-
-    from ridestar.session import RECOMMENDED_CONF
-
-    work = tempfile.mkdtemp(prefix="ridestar-tests-")
-    b = (
-        SparkSession.builder.master("local[*]").appName("ridestar-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.driver.memory", "8g")
-        .config("spark.checkpoint.dir", work)
-    )
-    for k, v in RECOMMENDED_CONF.items():
-        b = b.config(k, v)
-    s = b.getOrCreate()
-    s.sparkContext.setLogLevel("ERROR")
+    s = make_session()
     yield s
     s.stop()
 
@@ -51,64 +28,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return str(data_dir() / "odd")
-
-
-def duck(root: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("set timezone = 'UTC'")
-    for t in RIDE_TABLES:
-        con.execute(f"create view {t} as select * from read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    try:
-        import pandas as pd
-
-        if v is pd.NaT:
-            return None
-    except ImportError:
-        pass
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, (int, float, decimal.Decimal)):
-        return round(float(v), 6)
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat(sep=" ")
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else str(type(x)), x if x is not None else 0) for x in row)
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
-
-
-def duck_rows(con, sql: str) -> list[tuple]:
-    return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
-
-
-def assert_same_rows(df, con, sql: str, ordered: bool = False):
-    """The Spark result equals the DuckDB reference: same columns, same rows (as a multiset unless ordered)."""
-    got = spark_rows(df)
-    cur = con.execute(sql)
-    names = [d[0] for d in cur.description]
-    want = [tuple(_norm(v) for v in r) for r in cur.fetchall()]
-    assert df.columns == names, f"columns differ: {df.columns} vs {names}"
-    if not ordered:
-        got, want = sorted(got, key=_key), sorted(want, key=_key)
-    assert len(got) == len(want), f"row counts differ: {len(got)} vs {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"row differs:\n spark {g}\n duck  {w}"

@@ -1,11 +1,11 @@
-"""Stateful, streaming and check jobs compared with reference SQL or with the batch models."""
+"""Stateful, streaming and check jobs compared with DuckDB SQL or with the batch models."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
-from conftest import assert_same_rows, duck, spark_rows
+from support import assert_same_rows, duck, spark_rows
 
 from ridestar.plans import calendar, checks, drivers, history, loads, models, pipeline, staging, trips
 from ridestar.plans.sqlparts import with_views

@@ -1,4 +1,4 @@
-"""Every model and report equals its reference SQL run by DuckDB over the same raw tables.
+"""Every model and report equals its DuckDB SQL statement run over the same raw tables.
 
 Runs on the sf0.01 tables and on the small copy with extra NULLs, replays and
 repeated keys.
@@ -7,7 +7,7 @@ repeated keys.
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from support import assert_same_rows, duck
 
 from ridestar.plans import drivers, marts, models, reports, riders, staging, trips
 
@@ -51,7 +51,7 @@ CASES = {
 
 @pytest.mark.parametrize("root_name", ["sf001", "odd"])
 @pytest.mark.parametrize("case", sorted(CASES))
-def test_model_matches_reference_sql(spark, request, root_name, case):
+def test_model_matches_duckdb_sql(spark, request, root_name, case):
     root = request.getfixturevalue(root_name)
     build, sql, ordered = CASES[case]
     assert_same_rows(build(spark, root), duck(root), sql, ordered=ordered)
