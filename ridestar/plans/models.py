@@ -19,18 +19,19 @@ from ridestar.sources.store import TableStore, new_run_folder
 
 
 def fact_models(spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None) -> RawModels:
-    """Models whose staged trips and payments are stored once under the shared work folder."""
+    """Models whose staged trips are stored once under the shared work folder."""
     return RawModels(spark, raw_root, as_of, TableStore(spark, new_run_folder(spark, "staged")))
 
 
 class RawModels:
     """The model layers computed from the raw tables of one folder.
 
-    With ``store`` the staged trips and payments are written there once and
-    read back: the trip fact reads staged trips twice (the trips themselves
-    and the global surge percentiles), and Spark does not share that
-    deduplication shuffle between the two branches, so storing it halves
-    the work on the largest table and cuts the lineage.
+    With ``store`` the staged trips are written there once and read back:
+    the trip fact reads staged trips twice (the trips themselves and the
+    global surge percentiles), and Spark does not share that deduplication
+    shuffle between the two branches, so storing it replaces a second full
+    shuffle of the largest table by one columnar write and read, and cuts
+    the lineage.
     """
 
     def __init__(self, spark: SparkSession, raw_root: str, as_of: dt.date | str | None = None,
@@ -52,7 +53,7 @@ class RawModels:
 
     @cached_property
     def staged_payments(self) -> DataFrame:
-        return self._kept("staged_payments", staging.stage_payments(self.raw("payments")))
+        return staging.stage_payments(self.raw("payments"))
 
     @cached_property
     def staged_cities(self) -> DataFrame:
