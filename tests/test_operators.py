@@ -178,3 +178,38 @@ def test_store_versions_are_atomic_and_never_overwritten(spark, tmp_path):
     assert store.current_version("t") == 2
     store.write("t", spark.range(7), version=3)
     assert store.read("t").count() == 7
+
+
+def test_standardize_timestamp_strict_and_lenient(spark):
+    import pytest
+    from pyspark.sql.types import DateType, StringType
+
+    from ridestar.functions import standardize_timestamp
+
+    df = spark.createDataFrame([("2024-03-01 10:00:00",), ("junk",), (None,)], "s string")
+    lenient = [r[0] for r in df.select(standardize_timestamp("s", StringType(), strict=False)).collect()]
+    assert lenient[0] == dt.datetime(2024, 3, 1, 10) and lenient[1] is None and lenient[2] is None
+    with pytest.raises(Exception):
+        df.select(standardize_timestamp("s", StringType())).collect()
+    d = spark.createDataFrame([(dt.date(2024, 3, 1),)], "d date")
+    assert d.select(standardize_timestamp("d", DateType())).first()[0] == dt.datetime(2024, 3, 1)
+
+
+def test_freshness_grades_hand_case(spark, tmp_path):
+    from ridestar.plans.checks import run_source_freshness
+    from ridestar.sources.schemas import RAW_SCHEMAS
+
+    now = dt.datetime(2024, 1, 2, 12)
+    # Payments aged 2 h (pass), events 3 h (warn: 2 h), drivers 9 h (error: 8 h); riders have no times.
+    ages = {"payments": 2, "driver_status_events": 3, "drivers": 9, "trips": 1}
+    cols = {"payments": "created_at", "driver_status_events": "event_timestamp", "drivers": "updated_at",
+            "trips": "updated_at", "riders": "created_at"}
+    for table, schema in RAW_SCHEMAS.items():
+        row = {f.name: None for f in schema.fields}
+        if table in ages:
+            row[cols[table]] = now - dt.timedelta(hours=ages[table])
+        spark.createDataFrame([tuple(row[f.name] for f in schema.fields)], schema) \
+            .write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = {r.table_name: r.status for r in run_source_freshness(spark, str(tmp_path), now).collect()}
+    assert got == {"payments": "pass", "driver_status_events": "warn", "drivers": "error", "trips": "pass",
+                   "riders": "error"}
