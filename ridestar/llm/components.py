@@ -47,19 +47,23 @@ def _resembling(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(alike(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
-def link_sets(signatures: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+def shared_signatures(signatures: DataFrame) -> DataFrame:
+    """Those of (signature, id) whose signature belongs to more than one id, with the number of its rows ``n``."""
+    shared = (signatures.groupBy("signature").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
+              .where("lo < hi").select("signature", "n"))
+    return signatures.join(shared, "signature").select("signature", "id", "n").distinct()
+
+
+def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
     """(id, component) of sets that are linked with any other.
 
-    ``signatures`` (signature, id) names the candidates: two sets that share one
-    are compared, unless other links already join them.  First every set is
-    compared with the busiest one beside it, which settles large groups of
-    copies in a number of comparisons that grows with the group and not with its
-    square; then all candidate pairs that are still apart are compared, so no
-    link between two components is lost.
+    ``found`` (from ``shared_signatures``) names the candidates: two sets that
+    share a signature are compared, unless other links already join them.  First
+    every set is compared with the busiest one beside it, which settles large
+    groups of copies in a number of comparisons that grows with the group and
+    not with its square; then all candidate pairs that are still apart are
+    compared, so no link between two components is lost.
     """
-    shared = (signatures.groupBy("signature").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
-              .where("lo < hi").select("signature", "n"))
-    found = scratch.keep(signatures.join(shared, "signature").select("signature", "id", "n").distinct(), "shared")
     busy = found.groupBy("id").agg(F.sum("n").alias("busy"))
     found = scratch.keep(found.join(busy, "id").select("signature", "id", "busy"), "found")
     hubs = found.groupBy("signature").agg(F.max(F.struct("busy", "id"))["id"].alias("hub"))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridestar.llm.components import link_sets
+from ridestar.llm.components import link_sets, shared_signatures
 from ridestar.llm.scratch import Scratch
 from ridestar.llm.shingles import mixed, shingle_sets
 
@@ -137,7 +137,7 @@ def join_documents(docs: DataFrame) -> DataFrame:
     frequent = tokens.join(frequent, "token").groupBy("id").agg(F.collect_set("token").alias("frequent"))
     signatures = scratch.keep(sets.join(frequent, "id", "left").select("id", "tokens", "frequent")
                               .mapInArrow(_index, "signature bigint, id bigint"), "signatures")
-    linked = link_sets(signatures, sets, scratch, PERCENT)
+    linked = link_sets(scratch.keep(shared_signatures(signatures), "shared"), sets, scratch, PERCENT)
 
     component = F.coalesce("component", groups["id"])
     named = groups.join(linked, "id", "left").select("content", component.alias("component_id"))

@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from ridestar.llm.components import connected_components, link_sets
+from ridestar.llm.components import connected_components, link_sets, shared_signatures
 from ridestar.llm.scratch import Scratch
 from ridestar.llm.shingles import shingle_sets, word_hashes
 
@@ -39,7 +39,7 @@ def test_linked_sets_lose_no_link(spark):
     sets = [np.unique(np.where(rng.random(40) < 0.12, rng.integers(1000, 9000, 40), base[i % 6])) for i in range(120)]
     signatures = [(int(t), i) for i, s in enumerate(sets) for t in s]
     rows = [(i, [int(t) for t in s]) for i, s in enumerate(sets)]
-    got = dict(link_sets(spark.createDataFrame(signatures, "signature long, id long"),
+    got = dict(link_sets(shared_signatures(spark.createDataFrame(signatures, "signature long, id long")),
                          spark.createDataFrame(rows, "id long, tokens array<long>"), Scratch(spark, "test"), 75).collect())
     links = [(i, j) for i, j in itertools.combinations(range(120), 2)
              if 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))]
