@@ -154,6 +154,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
                        (F.col("sure") + F.round("prob")).cast("long").alias("times"))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The rows of the mix: each document as often as it is taken, with its columns as they are.
+
+    Rows that share a doc_id are all taken as often as they are on average.
+    """
+    times = mix(docs).groupBy("doc_id").agg(F.round(F.avg("times")).cast("int").alias("_times")).withColumnRenamed("doc_id", "_id")
+    taken = docs.join(times.where("_times > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+
+
 def mixture_report(docs: DataFrame) -> DataFrame:
     """Per document: its size, its source's size and target, and the words that the mix takes from it."""
     return mix(docs).select("doc_id", "size", "source_size", "target",

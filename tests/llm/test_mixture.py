@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 from ridestar.llm import mixture
-from ridestar.llm.mixture import balance, mixture_report, source_targets
+from ridestar.llm.mixture import balance, mix, mixed_documents, mixture_report, source_targets
 
 
 def shared_out(sizes, share=1.5, most=2.0):
@@ -63,6 +63,15 @@ def test_mix_meets_targets_and_repeats(make_docs, monkeypatch, group_rows):
     assert sorted(map(str, got)) == sorted(map(str, again))
 
 
+def test_mixed_rows_repeat_as_the_mix_says(make_docs):
+    docs = make_docs([(i, "word " * (i % 9)) for i in range(200)] + [(None, "no id")], sources={i: "ab"[i % 2] for i in range(200)})
+    rows = mixed_documents(docs)
+    assert rows.columns == docs.columns
+    count = {r["doc_id"]: r["count"] for r in rows.groupBy("doc_id").count().collect()}
+    assert count == {r["doc_id"]: r["times"] for r in mix(docs).collect() if r["times"]}
+
+
 def test_empty(make_docs):
+    assert mixed_documents(make_docs([])).count() == 0
     assert mixture_report(make_docs([])).count() == 0
     assert [r["taken"] for r in mixture_report(make_docs([(1, None)])).collect()] == [0]
