@@ -28,7 +28,9 @@ from ridestar.llm.scratch import Scratch
 from ridestar.llm.shingles import mixed, shingle_sets
 
 PERCENT = 75
-FREQUENT = 16
+# A shingle is frequent in so many sets, and in this share of them. The share bounds the number of frequent
+# shingles by 1000 times the mean size of a set, however large the corpus is.
+FREQUENT, FREQUENT_SHARE = 16, 0.001
 
 
 def _missing(n: int) -> int:
@@ -66,7 +68,7 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def prefix_signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Signatures of one set, given its sorted distinct ``tokens`` and those of them that are frequent.
+    """Signatures of one set, given its sorted distinct ``tokens`` and the sorted frequent ones of all sets.
 
     Frequent tokens fall into classes by hash; a class counts for one token less
     than the prefix holds of it, as only two shared tokens make a shared pair.
@@ -75,7 +77,7 @@ def prefix_signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """
     n = len(tokens)
     need = _missing(n) + 1
-    is_frequent = np.isin(tokens, frequent)
+    is_frequent = np.append(frequent, np.uint64(0))[np.searchsorted(frequent, tokens)] == tokens
     rare = tokens[~is_frequent][:need]
     out = [mixed(rare)]
     need -= len(rare)
@@ -97,13 +99,12 @@ def prefix_signatures(tokens: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, tokens, frequent) to (signature, id)."""
+def _index(frequent: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, tokens) to (signature, id)."""
     for batch in batches:
         made, n = [np.zeros(0, np.uint64)], []
-        for tokens, frequent in zip(batch.column(1), batch.column(2), strict=True):
-            seen = frequent.values.to_numpy() if frequent.is_valid else np.zeros(0, np.int64)
-            made.append(prefix_signatures(tokens.values.to_numpy().view(np.uint64), seen.view(np.uint64)))
+        for tokens in batch.column(1):
+            made.append(prefix_signatures(tokens.values.to_numpy().view(np.uint64), frequent))
             n.append(len(made[-1]))
         ids = np.repeat(batch.column(0).to_numpy(), n)
         yield pa.RecordBatch.from_pydict({"signature": pa.array(np.concatenate(made).view(np.int64)), "id": pa.array(ids)})
@@ -124,25 +125,26 @@ def join_documents(docs: DataFrame) -> DataFrame:
     groups = scratch.keep(described.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id")), "groups")
 
     # Sets that share enough of their part with others. A set of one shingle has no partner but its equals.
-    parts = (described.where("n > 1").join(groups.select(F.col("id").alias("doc_id"), "content"), ["doc_id", "content"])
-             .select(F.col("doc_id").alias("id"), "shared_least", F.explode("part").alias("token")))
-    shared = parts.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("token")
-    likely = (parts.join(shared, "token", "left_semi").groupBy("id", "shared_least").count()
-              .where("count >= shared_least").select(F.col("id").alias("doc_id")))
-    likely = scratch.keep(likely.distinct(), "likely")
+    own = F.xxhash64("content")
+    parts = described.where("n > 1").select("doc_id", "shared_least", own.alias("own"), F.explode("part").alias("token"))
+    shared = parts.groupBy("token").agg(F.min("own").alias("lo"), F.max("own").alias("hi")).where("lo < hi").select("token")
+    likely = (parts.select("doc_id", "shared_least", "token").join(shared, "token", "left_semi")
+              .groupBy("doc_id", "shared_least").count().where("count >= shared_least"))
+    likely = scratch.keep(likely.join(groups, F.col("doc_id") == F.col("id"), "left_semi").select("doc_id").distinct(), "likely")
+    sizes = scratch.keep(described.select("doc_id", "n", "content"), "sizes")
+    scratch.drop("described")
 
     sets = scratch.keep(docs.join(likely, "doc_id", "left_semi").mapInArrow(_whole_sets, "id bigint, tokens array<bigint>"), "sets")
-    tokens = sets.select("id", F.explode("tokens").alias("token"))
-    frequent = tokens.groupBy("token").count().where(F.col("count") >= FREQUENT).select("token")
-    frequent = tokens.join(frequent, "token").groupBy("id").agg(F.collect_set("token").alias("frequent"))
-    signatures = scratch.keep(sets.join(frequent, "id", "left").select("id", "tokens", "frequent")
-                              .mapInArrow(_index, "signature bigint, id bigint"), "signatures")
+    least = max(FREQUENT, int(FREQUENT_SHARE * sets.count()))
+    often = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least)
+    often = np.sort(often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64))
+    frequent = docs.sparkSession.sparkContext.broadcast(often)
+    signatures = scratch.keep(sets.mapInArrow(lambda batches: _index(frequent.value, batches), "signature bigint, id bigint"), "signatures")
     linked = link_sets(scratch.keep(shared_signatures(signatures), "shared"), sets, scratch, PERCENT)
 
     component = F.coalesce("component", groups["id"])
     named = groups.join(linked, "id", "left").select("content", component.alias("component_id"))
-    own = described.select("doc_id", F.col("n").alias("n_shingles"), "content")
-    return own.join(named, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sizes.join(named, "content", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def run_join_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 WORDS = 5
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 
