@@ -65,18 +65,22 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     compared, so no link between two components is lost.
     """
     busy = found.groupBy("id").agg(F.sum("n").alias("busy"))
-    found = scratch.keep(found.join(busy, "id").select("signature", "id", "busy"), "found")
+    sizes = sets.select("id", F.size("tokens").alias("size")).distinct()
+    found = scratch.keep(found.join(busy, "id").join(sizes, "id").select("signature", "id", "busy", "size"), "found")
     hubs = found.groupBy("signature").agg(F.max(F.struct("busy", "id"))["id"].alias("hub"))
     beside = (found.join(hubs, "signature").where("id != hub").groupBy("id", "hub").count()
               .groupBy("id").agg(F.max(F.struct("count", "hub"))["hub"].alias("b")).withColumnRenamed("id", "a"))
     links = scratch.keep(_resembling(beside, sets, percent), "alike")
     joined = connected_components(links, scratch)
 
-    part = found.join(joined, "id", "left").select("signature", "id", F.coalesce("component", "id").alias("component"))
+    part = found.join(joined, "id", "left").select("signature", "id", "size", F.coalesce("component", "id").alias("component"))
     apart = (part.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("signature"))
     part = scratch.keep(part.join(apart, "signature"), "apart")
-    x, y = part.toDF("signature", "a", "in_a"), part.toDF("signature", "b", "in_b")
-    pairs = x.join(y, "signature").where("in_a < in_b").select("a", "b").distinct()
+    part = part.select("signature", "id", "size", "component")
+    x, y = part.toDF("signature", "a", "size_a", "in_a"), part.toDF("signature", "b", "size_b", "in_b")
+    # Sets of too different sizes cannot be alike, whatever they share.
+    pairs = x.join(y, "signature").where(f"""in_a < in_b and 100 * size_a >= {percent} * size_b
+                                             and 100 * size_b >= {percent} * size_a""").select("a", "b").distinct()
     links = scratch.keep(links.union(_resembling(pairs, sets, percent)), "alike")
     return connected_components(links, scratch)
