@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ridestar.llm.scratch import Scratch
 
+SINGLE_TURNS = 2
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, component) for every node of ``edges`` (a, b); a component is named by its smallest id.
@@ -59,24 +61,30 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
 
     ``found`` (from ``shared_signatures``) names the candidates: two sets that
     share a signature are compared, unless other links already join them.  First
-    every set is compared with the busiest one beside it, which settles large
-    groups of copies in a number of comparisons that grows with the group and
-    not with its square; then all candidate pairs that are still apart are
-    compared, so no link between two components is lost.
+    every set is compared with one other at a time, the busiest of those beside
+    it and then some drawn by hash, which joins large groups of copies in a
+    number of comparisons that grows with the group and not with its square.
+    Then all candidate pairs that are still apart are compared, so no link
+    between two components is lost.
     """
     busy = found.groupBy("id").agg(F.sum("n").alias("busy"))
     sizes = sets.select("id", F.size("tokens").alias("size")).distinct()
-    found = scratch.keep(found.join(busy, "id").join(sizes, "id").select("signature", "id", "busy", "size"), "found")
-    hubs = found.groupBy("signature").agg(F.max(F.struct("busy", "id"))["id"].alias("hub"))
-    beside = (found.join(hubs, "signature").where("id != hub").groupBy("id", "hub").count()
-              .groupBy("id").agg(F.max(F.struct("count", "hub"))["hub"].alias("b")).withColumnRenamed("id", "a"))
-    links = scratch.keep(_resembling(beside, sets, percent), "alike")
-    joined = connected_components(links, scratch)
-
-    part = found.join(joined, "id", "left").select("signature", "id", "size", F.coalesce("component", "id").alias("component"))
-    apart = (part.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("signature"))
-    part = scratch.keep(part.join(apart, "signature"), "apart")
+    part = scratch.keep(found.join(busy, "id").join(sizes, "id")
+                        .select("signature", "id", "size", F.col("id").alias("component"), "busy"), "apart")
+    links = None
+    for turn in range(SINGLE_TURNS):
+        draw = F.col("busy") if turn == 0 else F.xxhash64("id", F.lit(turn))
+        hubs = part.groupBy("signature").agg(F.max(F.struct(draw, "id", "component")).alias("hub"))
+        beside = (part.join(hubs, "signature").where("component != hub.component").groupBy("id", "hub.id").count()
+                  .toDF("a", "b", "count").groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")))
+        new = _resembling(beside, sets, percent)
+        links = scratch.keep(new if links is None else links.union(new), "alike")
+        joined = connected_components(links, scratch).withColumnRenamed("component", "top")
+        part = part.join(joined, "id", "left").withColumn("component", F.coalesce("top", "id")).drop("top")
+        apart = (part.groupBy("signature").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                 .where("lo < hi").select("signature"))
+        part = scratch.keep(part.join(apart, "signature"), "apart")
+
     part = part.select("signature", "id", "size", "component")
     x, y = part.toDF("signature", "a", "size_a", "in_a"), part.toDF("signature", "b", "size_b", "in_b")
     # Sets of too different sizes cannot be alike, whatever they share.
