@@ -31,7 +31,8 @@ def standardize_timestamp(c: Column | str, source_type: DataType, strict: bool =
     if isinstance(source_type, DateType):
         return F.timestamp_seconds(F.unix_date(c).cast("bigint") * F.lit(_SECONDS_PER_DAY))
     if isinstance(source_type, TimestampNTZType):
-        return F.to_utc_timestamp(c.cast("timestamp"), F.current_timezone())
+        # The cast reads the clock time in the session's zone; this moves it to the same clock time in UTC.
+        return F.from_utc_timestamp(c.cast("timestamp"), F.current_timezone())
     if isinstance(source_type, StringType):
         return c.cast("timestamp") if strict else c.try_cast("timestamp")
     raise TypeError(f"cannot standardize a {source_type.simpleString()} column to a timestamp")

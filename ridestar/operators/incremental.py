@@ -13,15 +13,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from ridestar.operators.joins import broadcast_if_small
 
 
 def high_water_mark(target: DataFrame | None, cursor: str):
-    """Greatest non-NULL cursor value of the stored table; None when absent or empty."""
+    """Greatest non-NULL cursor value of the stored table; None when absent or empty.
+
+    A timestamp comes as microseconds since the epoch: as a Python datetime it
+    would be ambiguous where the local clock is set back.
+    """
     if target is None:
         return None
-    return target.agg(F.max(cursor)).first()[0]
+    top = F.max(cursor)
+    return target.agg(F.unix_micros(top) if target.schema[cursor].dataType == TimestampType() else top).first()[0]
 
 
 def rows_above(source: DataFrame, cursor: str, mark, lookback: dt.timedelta | None = None) -> DataFrame:
@@ -32,9 +38,11 @@ def rows_above(source: DataFrame, cursor: str, mark, lookback: dt.timedelta | No
     """
     if mark is None:
         return source
+    if source.schema[cursor].dataType != TimestampType():
+        return source.where(F.col(cursor) > F.lit(mark if lookback is None else mark - lookback))
     if lookback is not None:
-        mark = mark - lookback
-    return source.where(F.col(cursor) > F.lit(mark))
+        mark -= lookback // dt.timedelta(microseconds=1)
+    return source.where(F.col(cursor) > F.timestamp_micros(F.lit(mark)))
 
 
 def align_columns(target: DataFrame, batch: DataFrame) -> DataFrame:

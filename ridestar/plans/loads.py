@@ -176,12 +176,9 @@ def late_version_loss(loaded: DataFrame, raw_trips: DataFrame) -> DataFrame:
     """
     latest = (raw_trips.where(F.col("trip_id").isNotNull()).groupBy("trip_id")
               .agg(F.max("updated_at").alias("latest_updated_at")))
-    got = loaded.select("trip_id", F.col("updated_at").alias("loaded_updated_at"))
+    got = loaded.select("trip_id", F.col("updated_at").alias("loaded_updated_at"), F.lit(True).alias("__loaded"))
     j = latest.join(got, "trip_id", "left")
-    return j.where(
-        F.col("loaded_updated_at").isNull()
-        | (F.col("latest_updated_at").isNotNull() & (F.col("loaded_updated_at") < F.col("latest_updated_at")))
-    ).where(
-        # A trip whose raw rows all lack updated_at is missing only if it was never loaded.
-        F.col("latest_updated_at").isNotNull() | F.col("loaded_updated_at").isNull()
-    ).select("trip_id", "loaded_updated_at", "latest_updated_at")
+    # A loaded row may lack updated_at itself: then any dated version is newer.
+    newer = F.col("latest_updated_at").isNotNull() & (
+        F.col("loaded_updated_at").isNull() | (F.col("loaded_updated_at") < F.col("latest_updated_at")))
+    return j.where(F.col("__loaded").isNull() | newer).select("trip_id", "loaded_updated_at", "latest_updated_at")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators.dedup import latest_per_key
-from ridestar.operators.incremental import guarded_upsert, high_water_mark
+from ridestar.operators.incremental import guarded_upsert, high_water_mark, rows_above
 from ridestar.operators.joins import broadcast_if_small
 from ridestar.plans import drivers, marts, riders, staging, trips
 from ridestar.plans.loads import staged_name
@@ -131,32 +131,32 @@ THRESHOLDS = "surge_thresholds"
 
 
 def stage_changes(store: TableStore, table: str, raw_batch: DataFrame,
-                  version: int | None = None) -> tuple[DataFrame | None, DataFrame | None]:
+                  step: str | None = None) -> tuple[DataFrame | None, DataFrame | None]:
     """Clean ``raw_batch`` and upsert it into the stored staged table, never moving a key backwards.
 
     Returns (changed, replaced): the staged rows that were inserted or
     replaced, and the stored rows they replaced; (None, None) for an empty
-    batch.  ``version`` pins the written table versions (idempotent replays).
+    batch.  ``step`` names the run, so that a replay reads the same inputs and writes nothing twice.
     """
     key, cursor = KEYS[table]
     name = staged_name(table)
     if raw_batch.isEmpty():
         return None, None
-    target = store.read(name, below=version)
+    target = store.read(name, before=step)
     batch = latest_per_key(staging.CLEANERS[table](raw_batch), key, cursor)
     if target is None:
-        return store.write(name, batch, version=version), None
+        return store.write(name, batch, step=step), None
     batch_keys = broadcast_if_small(batch.select(key))
     # Keep the rows about to be replaced: their old foreign keys are affected too.
-    replaced = store.write(f"{name}_replaced", target.join(batch_keys, key, "left_semi"), version=version)
-    merged = store.write(name, guarded_upsert(target, batch, key, cursor), version=version)
+    replaced = store.write(f"{name}_replaced", target.join(batch_keys, key, "left_semi"), step=step)
+    merged = store.write(name, guarded_upsert(target, batch, key, cursor), step=step)
     b = broadcast_if_small(batch.select(F.col(key).alias("__k"), F.col(cursor).alias("__c")))
     changed = merged.join(b, (merged[key] == b["__k"]) & merged[cursor].eqNullSafe(b["__c"]), "left_semi")
     return changed, replaced
 
 
 def apply_trip_changes(store: TableStore, trips_batch: DataFrame, payments_batch: DataFrame,
-                       raw_cities: DataFrame, version: int | None = None) -> DataFrame:
+                       raw_cities: DataFrame, step: str | None = None) -> DataFrame:
     """Fold new raw trip and payment rows into the stored staged tables and trip fact.
 
     1. Upsert the rows into the staged tables (an older version never
@@ -167,49 +167,49 @@ def apply_trip_changes(store: TableStore, trips_batch: DataFrame, payments_batch
     4. If p99 moved (or there is no fact yet), rebuild the whole fact;
        otherwise rebuild only the affected trips and upsert them by trip id.
 
-    No trip is ever deleted.  With ``version`` pinned, replaying the same
-    batch reads the same inputs and rewrites nothing.
+    No trip is ever deleted.  Replaying a named ``step``, also
+    one that stopped between two tables, reads the same inputs and goes on.
     """
     cities = staging.stage_cities(raw_cities)
-    changed_trips, _ = stage_changes(store, "trips", trips_batch, version)
-    changed_payments, replaced_payments = stage_changes(store, "payments", payments_batch, version)
-    staged_trips = store.read(staged_name("trips"), below=None if version is None else version + 1)
-    staged_payments = store.read(staged_name("payments"), below=None if version is None else version + 1)
+    changed_trips, _ = stage_changes(store, "trips", trips_batch, step)
+    changed_payments, replaced_payments = stage_changes(store, "payments", payments_batch, step)
+    staged_trips = store.read(staged_name("trips"))
+    staged_payments = store.read(staged_name("payments"))
     if staged_trips is None:
         return store.read(FACT)
     if staged_payments is None:
         staged_payments = staging.stage_payments(payments_batch.limit(0))
 
-    old_th = store.read(THRESHOLDS, below=version)
-    new_th = store.write(THRESHOLDS, trips.surge_thresholds(staged_trips, exact=True), version=version)
+    old_th = store.read(THRESHOLDS, before=step)
+    new_th = store.write(THRESHOLDS, trips.surge_thresholds(staged_trips, exact=True), step=step)
     old_p99 = None if old_th is None else old_th.first()["p99_surge"]
     new_p99 = new_th.first()["p99_surge"]
-    fact = store.read(FACT, below=version)
+    fact = store.read(FACT, before=step)
     if fact is None or old_th is None or old_p99 != new_p99:
         enriched = trips.enrich_trips(staged_trips, cities)
-        return store.write(FACT, trips.fct_trips(enriched, staged_payments, new_th), version=version)
+        return store.write(FACT, trips.fct_trips(enriched, staged_payments, new_th), step=step)
 
     parts = [d.select("trip_id") for d in (changed_trips, changed_payments, replaced_payments) if d is not None]
     if not parts:
-        return store.write(FACT, fact, version=version) if version is not None else fact
+        return store.write(FACT, fact, step=step) if step is not None else fact
     affected = parts[0]
     for p in parts[1:]:
         affected = affected.unionByName(p)
     affected = store.write("affected_trips", affected.where(F.col("trip_id").isNotNull()).distinct(),
-                           version=version)
+                           step=step)
     affected = broadcast_if_small(affected)
     enriched = trips.enrich_trips(staged_trips.join(affected, "trip_id", "left_semi"), cities)
     payments = staged_payments.join(affected, "trip_id", "left_semi")
     rebuilt = trips.fct_trips(enriched, payments, new_th)
     kept = fact.join(affected, "trip_id", "left_anti")
-    return store.write(FACT, kept.unionByName(rebuilt), version=version)
+    return store.write(FACT, kept.unionByName(rebuilt), step=step)
 
 
-def _rows_since_mark(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
-    """Raw rows above the staged table's high-water mark, plus rows with a NULL cursor."""
+def _rows_since_mark(store: TableStore, table: str, raw: DataFrame, step: str) -> DataFrame:
+    """Raw rows above the staged table's high-water mark before ``step``, plus rows with a NULL cursor."""
     _, cursor = KEYS[table]
-    mark = high_water_mark(store.read(staged_name(table)), cursor)
-    return raw if mark is None else raw.where((F.col(cursor) > F.lit(mark)) | F.col(cursor).isNull())
+    mark = high_water_mark(store.read(staged_name(table), before=step), cursor)
+    return raw if mark is None else rows_above(raw, cursor, mark).union(raw.where(F.col(cursor).isNull()))
 
 
 def refresh_fct_trips(store: TableStore, raw_trips: DataFrame, raw_payments: DataFrame,
@@ -219,12 +219,14 @@ def refresh_fct_trips(store: TableStore, raw_trips: DataFrame, raw_payments: Dat
     Reads the rows above each staged table's high-water mark (rows with a
     NULL time are always re-examined; the version guard keeps them from
     replacing dated rows) and applies them with :func:`apply_trip_changes`.
-    A rerun after a stop finds nothing new above the marks and ends with the
-    same fact.
+    A run is named after the fact that it starts from.  If it stops before the
+    next fact is committed, a rerun has the same name, takes its marks from the
+    tables as they were before the stopped run, and ends with the same fact.
     """
+    step = f"refresh-{store.current_version(FACT) or 0}"
     return apply_trip_changes(
-        store, _rows_since_mark(store, "trips", raw_trips), _rows_since_mark(store, "payments", raw_payments),
-        raw_cities)
+        store, _rows_since_mark(store, "trips", raw_trips, step), _rows_since_mark(store, "payments", raw_payments, step),
+        raw_cities, step)
 
 
 def run_refresh_fct_trips(spark: SparkSession, raw_root: str, store: TableStore) -> DataFrame:

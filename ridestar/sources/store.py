@@ -32,6 +32,8 @@ def shared_work_root(spark: SparkSession) -> str:
     tests) a private folder is made and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="ridestar-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
@@ -81,7 +83,7 @@ class TableStore:
             leaf = st.getPath().getName()
             if not (st.isDirectory() and leaf.startswith(_VERSION_PREFIX)):
                 continue
-            v = int(leaf[len(_VERSION_PREFIX):].split(".")[0])
+            v = int(leaf[len(_VERSION_PREFIX):].partition("@")[0].split(".")[0])
             folder = f"{base}/{leaf}"
             out.append((v, folder, self._exists(f"{folder}/_SUCCESS")))
         return sorted(out)
@@ -89,6 +91,10 @@ class TableStore:
     def _committed(self, name: str) -> dict[int, str]:
         return {v: f for v, f, ok in self._attempts(name) if ok}
 
+    def applied(self, name: str, step: str) -> int | None:
+        """The committed version that ``step`` wrote, if it has."""
+        return next((v for v, f in self._committed(name).items() if f.endswith(f"@{step}")), None)
+
     def versions(self, name: str) -> list[int]:
         return sorted(self._committed(name))
 
@@ -100,8 +106,14 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
-    def read(self, name: str, below: int | None = None) -> DataFrame | None:
-        """Current committed version (or the newest below ``below``), else None."""
+    def read(self, name: str, below: int | None = None, before: str | None = None) -> DataFrame | None:
+        """Current committed version, else None.
+
+        ``below`` asks for the newest version under a number, ``before`` for the
+        table as it was when the named step began.
+        """
+        if before is not None:
+            below = self.applied(name, before)
         committed = self._committed(name)
         vs = [v for v in committed if below is None or v < below]
         if not vs:
@@ -109,15 +121,19 @@ class TableStore:
         return self.spark.read.parquet(committed[max(vs)])
 
     def write(self, name: str, df: DataFrame, version: int | None = None,
-              partition_by: list[str] | None = None) -> DataFrame:
+              partition_by: list[str] | None = None, step: str | None = None) -> DataFrame:
         """Write ``df`` as a new version of ``name`` and return it read back.
 
         ``version`` pins the version number, which makes a replayed write
         (for example a re-run streaming micro-batch) idempotent: a version
-        that is already committed is not written again.  The returned
+        that is already committed is not written again.  ``step`` does the same
+        by name and leaves the number open, so a stream or a restarted job can
+        write to a table that other jobs also load.  The returned
         DataFrame reads the stored files, which also cuts the lineage.
         """
         attempts = self._attempts(name)
+        if step is not None and (done := self.applied(name, step)) is not None:
+            return self.spark.read.parquet(self._committed(name)[done])
         if version is None:
             version = (attempts[-1][0] + 1) if attempts else 1
         else:
@@ -125,7 +141,7 @@ class TableStore:
             if done:
                 return self.spark.read.parquet(done[0])
         tries = sum(1 for v, _, _ in attempts if v == version)
-        leaf = f"{_VERSION_PREFIX}{version:06d}" + (f".{tries}" if tries else "")
+        leaf = f"{_VERSION_PREFIX}{version:06d}" + (f".{tries}" if tries else "") + (f"@{step}" if step else "")
         path = f"{self.table_path(name)}/{leaf}"
         writer = df.write.mode("errorifexists")
         if partition_by:

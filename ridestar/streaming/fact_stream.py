@@ -13,19 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestar.plans.models import RawModels
 from ridestar.plans.pipeline import FACT, apply_trip_changes
 from ridestar.sources.raw import read_raw
 from ridestar.sources.schemas import PAYMENTS, TRIPS
 from ridestar.sources.store import TableStore, new_run_folder
-from ridestar.streaming.staging_stream import raw_stream
+from ridestar.streaming.staging_stream import raw_stream, step_name
 
 _SRC = "__source"
 
 
-def apply_batch(store: TableStore, raw_cities: DataFrame, batch: DataFrame, batch_id: int) -> None:
+def apply_batch(store: TableStore, raw_cities: DataFrame, batch: DataFrame, step: str) -> None:
     trips = batch.where(F.col(_SRC) == "trips").select(*TRIPS.fieldNames())
     payments = batch.where(F.col(_SRC) == "payments").select(*PAYMENTS.fieldNames())
-    apply_trip_changes(store, trips, payments, raw_cities, version=batch_id + 1)
+    apply_trip_changes(store, trips, payments, raw_cities, step)
 
 
 def fact_stream(spark: SparkSession, raw_root: str, store: TableStore, checkpoint: str,
@@ -35,7 +36,7 @@ def fact_stream(spark: SparkSession, raw_root: str, store: TableStore, checkpoin
     merged = trips.unionByName(payments, allowMissingColumns=True)
     cities = read_raw(spark, raw_root, "cities")
     writer = (merged.writeStream
-              .foreachBatch(lambda df, bid: apply_batch(store, cities, df, bid))
+              .foreachBatch(lambda df, bid: apply_batch(store, cities, df, step_name(checkpoint, bid)))
               .option("checkpointLocation", checkpoint)
               .queryName("fct_trips"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -47,4 +48,5 @@ def run_stream_fct_trips(spark: SparkSession, raw_root: str) -> DataFrame:
     root = new_run_folder(spark, "stream_fct")
     store = TableStore(spark, f"{root}/tables")
     fact_stream(spark, raw_root, store, f"{root}/checkpoint").awaitTermination()
-    return store.read(FACT)
+    fact = store.read(FACT)
+    return fact if fact is not None else RawModels(spark, raw_root).fct_trips.limit(0)

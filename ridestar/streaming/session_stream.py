@@ -28,7 +28,7 @@ from ridestar.plans.drivers import online_sessions
 from ridestar.plans.loads import staged_name
 from ridestar.plans.staging import clean_driver_status_events
 from ridestar.sources.store import TableStore, new_run_folder
-from ridestar.streaming.staging_stream import raw_stream
+from ridestar.streaming.staging_stream import raw_stream, step_name
 
 EVENTS = staged_name("driver_status_events")
 SESSIONS = "driver_sessions"
@@ -39,13 +39,16 @@ def _null_safe(a: DataFrame, b: DataFrame, col: str):
     return a[col].eqNullSafe(b[col])
 
 
-def apply_event_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    version = batch_id + 1
-    spark = batch.sparkSession
+def apply_event_batch(store: TableStore, batch: DataFrame, step: str) -> None:
+    """Fold one micro-batch of events into the stored events and revise the sessions that it touches."""
     staged = latest_per_key(clean_driver_status_events(batch), "event_id", "event_timestamp")
-    old_events = store.read(EVENTS, below=version)
+    old_events = store.read(EVENTS, before=step)
     events = store.write(EVENTS, guarded_upsert(old_events, staged, "event_id", "event_timestamp"),
-                         version=version)
+                         step=step)
+    if store.read(SESSIONS, before=step) is None:
+        # The events may have been loaded by other jobs before this stream began.
+        store.write(SESSIONS, online_sessions(events), step=step)
+        return
 
     touched = staged.select("driver_id", "event_timestamp")
     if old_events is not None:
@@ -64,23 +67,21 @@ def apply_event_batch(store: TableStore, batch: DataFrame, batch_id: int) -> Non
             .groupBy(old_events["driver_id"]).agg(F.max("event_timestamp").alias("__prev"))
         cuts = first_touch.join(before, _null_safe(first_touch, before, "driver_id"), "left").select(
             first_touch["driver_id"], F.coalesce(F.col("__prev"), F.col("__touch")).alias("__cut"))
-    cuts = broadcast_if_small(store.write("session_cuts", cuts, version=version))
+    cuts = broadcast_if_small(store.write("session_cuts", cuts, step=step))
 
     tail = events.join(cuts, _null_safe(events, cuts, "driver_id")) \
         .where(F.col("event_timestamp") >= F.col("__cut")).select(events["*"])
     fresh = online_sessions(tail)
-    old_sessions = store.read(SESSIONS, below=version)
-    if old_sessions is None:
-        old_sessions = spark.createDataFrame([], SESSION_SCHEMA)
+    old_sessions = store.read(SESSIONS, before=step)
     kept = old_sessions.join(cuts, _null_safe(old_sessions, cuts, "driver_id"), "left") \
         .where(F.col("__cut").isNull() | (F.col("online_at") < F.col("__cut"))).select(old_sessions["*"])
-    store.write(SESSIONS, kept.unionByName(fresh), version=version)
+    store.write(SESSIONS, kept.unionByName(fresh), step=step)
 
 
 def session_stream(spark: SparkSession, raw_root: str, store: TableStore, checkpoint: str,
                    available_now: bool = True):
     writer = (raw_stream(spark, raw_root, "driver_status_events").writeStream
-              .foreachBatch(lambda df, bid: apply_event_batch(store, df, bid))
+              .foreachBatch(lambda df, bid: apply_event_batch(store, df, step_name(checkpoint, bid)))
               .option("checkpointLocation", checkpoint)
               .queryName("driver_sessions"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

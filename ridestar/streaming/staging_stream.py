@@ -6,15 +6,17 @@ table with a version guard, so a late row older than the stored one changes
 nothing while a newer one replaces it, whatever the arrival order.  Unlike
 cursor-based loading, rows landing late with old times are not lost.
 
-Exactly-once effect: micro-batch ``n`` writes staged version ``n + 1`` and
-reads the newest version below it.  Spark's checkpoint records which
-micro-batches committed; a micro-batch replayed after a failure finds its
-version already committed (or rewrites an unfinished attempt) and so never
-applies twice.
+Exactly-once effect: every write carries the name of its stream and
+micro-batch.  Spark's checkpoint records which micro-batches committed; one that
+is replayed after a failure finds its name on a committed version and so never
+applies twice.  Version numbers stay free, so a stream can continue a table that
+batch jobs have loaded.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.operators.dedup import latest_per_key
@@ -37,20 +39,25 @@ def raw_stream(spark: SparkSession, raw_root: str, table: str, max_files_per_tri
             .parquet(f"{raw_root.rstrip('/')}/{{{table}.parquet}}"))
 
 
-def upsert_micro_batch(store: TableStore, table: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of raw rows to the staged table (version ``batch_id + 1``)."""
+def step_name(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of the stream that keeps its progress in ``checkpoint``."""
+    return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
+def upsert_micro_batch(store: TableStore, table: str, batch: DataFrame, step: str) -> None:
+    """Apply one micro-batch of raw rows to the staged table."""
     key, version = KEYS[table]
     name = staged_name(table)
     staged = latest_per_key(CLEANERS[table](batch), key, version)
-    target = store.read(name, below=batch_id + 1)
-    store.write(name, guarded_upsert(target, staged, key, version), version=batch_id + 1)
+    target = store.read(name, before=step)
+    store.write(name, guarded_upsert(target, staged, key, version), step=step)
 
 
 def stage_stream(spark: SparkSession, raw_root: str, table: str, store: TableStore, checkpoint: str,
                  available_now: bool = True):
     """Start the staging stream of ``table``; returns the running query."""
     writer = (raw_stream(spark, raw_root, table).writeStream
-              .foreachBatch(lambda df, bid: upsert_micro_batch(store, table, df, bid))
+              .foreachBatch(lambda df, bid: upsert_micro_batch(store, table, df, step_name(checkpoint, bid)))
               .option("checkpointLocation", checkpoint)
               .queryName(f"stage_{table}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -27,8 +27,8 @@ def test_staging_micro_batches_out_of_order_and_replayed(spark, odd, tmp_path):
     raw = read_raw(spark, odd, "trips")
     batches = _dealt(raw, 4, 1)
     for i, b in enumerate(batches):
-        staging_stream.upsert_micro_batch(store, "trips", b, i)
-    staging_stream.upsert_micro_batch(store, "trips", batches[2], 2)  # a replayed micro-batch
+        staging_stream.upsert_micro_batch(store, "trips", b, f"s-{i}")
+    staging_stream.upsert_micro_batch(store, "trips", batches[2], "s-2")  # a replayed micro-batch
     assert_same_rows(store.read("staged_trips"), duck(odd), staging.STAGED_TRIPS_SQL)
 
 
@@ -37,8 +37,8 @@ def test_session_micro_batches_revise_sessions_for_late_events(spark, odd, tmp_p
     raw = read_raw(spark, odd, "driver_status_events")
     batches = _dealt(raw, 4, 2)
     for i, b in enumerate(batches):
-        session_stream.apply_event_batch(store, b, i)
-    session_stream.apply_event_batch(store, batches[1], 1)  # a replayed micro-batch
+        session_stream.apply_event_batch(store, b, f"s-{i}")
+    session_stream.apply_event_batch(store, batches[1], "s-1")  # a replayed micro-batch
     assert_same_rows(store.read(session_stream.SESSIONS), duck(odd), drivers.ONLINE_SESSIONS_SQL)
 
 
@@ -48,9 +48,9 @@ def test_fact_micro_batches_with_late_payments_and_moving_p99(spark, odd, tmp_pa
     p = _dealt(read_raw(spark, odd, "payments"), 3, 4)
     cities = read_raw(spark, odd, "cities")
     # Payments of a batch may arrive before their trips; the last batch brings late payments only.
-    pipeline.apply_trip_changes(store, t[0], p[1], cities, version=1)
-    pipeline.apply_trip_changes(store, t[1], p[0], cities, version=2)
-    pipeline.apply_trip_changes(store, t[2], p[2].limit(0), cities, version=3)
-    pipeline.apply_trip_changes(store, t[2].limit(0), p[2], cities, version=4)
-    pipeline.apply_trip_changes(store, t[1], p[0], cities, version=2)  # replay: already committed
+    pipeline.apply_trip_changes(store, t[0], p[1], cities, step="s-1")
+    pipeline.apply_trip_changes(store, t[1], p[0], cities, step="s-2")
+    pipeline.apply_trip_changes(store, t[2], p[2].limit(0), cities, step="s-3")
+    pipeline.apply_trip_changes(store, t[2].limit(0), p[2], cities, step="s-4")
+    pipeline.apply_trip_changes(store, t[1], p[0], cities, step="s-2")  # replay: already committed
     assert_same_rows(store.read(pipeline.FACT), duck(odd), trips.FCT_TRIPS_SQL)
