@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +53,53 @@ def _resembling(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").where(alike(F.col("set_a"), F.col("set_b"), percent)).select("a", "b")
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """For every place of a bitmap, whether an odd number of ``tokens`` falls on it; it has 4 to 8 bits a token."""
+    bits = max(64, 1 << (4 * len(tokens)).bit_length())
+    return np.packbits(np.bincount(tokens & (bits - 1), minlength=bits) & 1).tobytes()
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, tokens) to (id, size, sketch)."""
+    for batch in batches:
+        tokens = [t.values.to_numpy() for t in batch.column(1)]
+        yield pa.RecordBatch.from_pydict({"id": batch.column(0), "size": pa.array([len(t) for t in tokens], pa.int64()),
+                                          "sketch": pa.array([sketch(t) for t in tokens], pa.binary())})
+
+
+def least_difference(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """For each pair of sketches, a number of tokens that at least are in only one of its sets.
+
+    A token of both sets changes both bitmaps alike, so each bit that differs has
+    a token of its own.  The longer bitmap is folded to the length of the shorter.
+    """
+    out = np.zeros(len(a), np.int64)
+    lengths = np.array([[len(x), len(y)] for x, y in zip(a, b, strict=True)], np.int64).reshape(-1, 2)
+    for pair in np.unique(lengths, axis=0):
+        rows = np.flatnonzero((lengths == pair).all(axis=1))
+        folded = [np.bitwise_xor.reduce(np.frombuffer(b"".join(side[i] for i in rows), np.uint8).reshape(len(rows), -1, pair.min()), axis=1)
+                  for side in (a, b)]
+        out[rows] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1)
+    return out
+
+
+def _possible(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(a, b, sizes, sketch_a, sketch_b) to those (a, b) whose sketches don't rule out that their sets are alike."""
+    for batch in batches:
+        apart = least_difference(batch.column(3).to_pylist(), batch.column(4).to_pylist())
+        fit = apart * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
+        yield batch.select([0, 1]).filter(pa.array(fit))
+
+
+def _without_unlike(pairs: DataFrame, sets: DataFrame, scratch: Scratch, percent: int) -> DataFrame:
+    """``pairs`` (a, b) without most of those whose sets are not alike, and with all others."""
+    kind = sets.schema["id"].dataType.simpleString()
+    short = scratch.keep(sets.select("id", "tokens").mapInArrow(_sketches, f"id {kind}, size bigint, sketch binary"), "sketches")
+    both = (pairs.join(short.toDF("a", "size_a", "sketch_a"), "a").join(short.toDF("b", "size_b", "sketch_b"), "b")
+            .select("a", "b", F.col("size_a") + F.col("size_b"), "sketch_a", "sketch_b"))
+    return both.mapInArrow(lambda batches: _possible(percent, batches), f"a {kind}, b {kind}")
+
+
 def shared_signatures(signatures: DataFrame) -> DataFrame:
     """Those of (signature, id) whose signature belongs to more than one id, with the number of its rows ``n``."""
     shared = (signatures.groupBy("signature").agg(F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("*").alias("n"))
@@ -65,7 +116,8 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     it and then some drawn by hash, which joins large groups of copies in a
     number of comparisons that grows with the group and not with its square.
     Then all candidate pairs that are still apart are compared, so no link
-    between two components is lost.
+    between two components is lost; small sketches rule out most of the pairs
+    that are not alike before whole sets are joined to them.
     """
     busy = found.groupBy("id").agg(F.sum("n").alias("busy"))
     sizes = sets.select("id", F.size("tokens").alias("size")).distinct()
@@ -90,5 +142,6 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     # Sets of too different sizes cannot be alike, whatever they share.
     pairs = x.join(y, "signature").where(f"""in_a < in_b and 100 * size_a >= {percent} * size_b
                                              and 100 * size_b >= {percent} * size_a""").select("a", "b").distinct()
+    pairs = scratch.keep(_without_unlike(pairs, sets, scratch, percent).distinct(), "pairs")
     links = scratch.keep(links.union(_resembling(pairs, sets, percent)), "alike")
     return connected_components(links, scratch)

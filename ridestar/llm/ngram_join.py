@@ -122,25 +122,32 @@ def join_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     described = scratch.keep(docs.mapInArrow(
         _describe, "doc_id bigint, n bigint, content binary, shared_least bigint, part array<bigint>"), "described")
-    groups = scratch.keep(described.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id")), "groups")
-
-    # Sets that share enough of their part with others. A set of one shingle has no partner but its equals.
-    own = F.xxhash64("content")
-    parts = described.where("n > 1").select("doc_id", "shared_least", own.alias("own"), F.explode("part").alias("token"))
-    shared = parts.groupBy("token").agg(F.min("own").alias("lo"), F.max("own").alias("hi")).where("lo < hi").select("token")
-    likely = (parts.select("doc_id", "shared_least", "token").join(shared, "token", "left_semi")
-              .groupBy("doc_id", "shared_least").count().where("count >= shared_least"))
-    likely = scratch.keep(likely.join(groups, F.col("doc_id") == F.col("id"), "left_semi").select("doc_id").distinct(), "likely")
     sizes = scratch.keep(described.select("doc_id", "n", "content"), "sizes")
+    # Each distinct set once. A set of one shingle has no partner but its equals.
+    groups = scratch.keep(described.where("n > 0").groupBy("content").agg(F.min("doc_id").alias("id")), "groups")
+    one = described.where("n > 1").join(groups.toDF("content", "id"), "content").where("doc_id = id").dropDuplicates(["id", "content"])
+    one = scratch.keep(one.select("id", "shared_least", "part"), "distinct")
     scratch.drop("described")
 
+    # Sets that share enough of their part with others.
+    parts = one.select("id", F.explode("part").alias("token"))
+    shared = parts.groupBy("token").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("token")
+    counts = parts.join(scratch.keep(shared, "shared_tokens"), "token", "left_semi").groupBy("id").count()
+    likely = counts.join(one.select("id", "shared_least"), "id").where("count >= shared_least")
+    likely = scratch.keep(likely.select(F.col("id").alias("doc_id")).distinct(), "likely")
+    scratch.drop("distinct", "shared_tokens")
+
     sets = scratch.keep(docs.join(likely, "doc_id", "left_semi").mapInArrow(_whole_sets, "id bigint, tokens array<bigint>"), "sets")
     least = max(FREQUENT, int(FREQUENT_SHARE * sets.count()))
     often = sets.select(F.explode("tokens").alias("token")).groupBy("token").count().where(F.col("count") >= least)
-    often = np.sort(often.select("token").toPandas()["token"].to_numpy(np.int64).view(np.uint64))
+    often = scratch.keep(often.select("token"), "often").toPandas()["token"]
+    often = np.sort(often.to_numpy(np.int64).view(np.uint64))
     frequent = docs.sparkSession.sparkContext.broadcast(often)
     signatures = scratch.keep(sets.mapInArrow(lambda batches: _index(frequent.value, batches), "signature bigint, id bigint"), "signatures")
-    linked = link_sets(scratch.keep(shared_signatures(signatures), "shared"), sets, scratch, PERCENT)
+    found = scratch.keep(shared_signatures(signatures), "shared")
+    scratch.drop("signatures")
+    linked = link_sets(found, sets, scratch, PERCENT)
+    scratch.drop("shared", "sets")
 
     component = F.coalesce("component", groups["id"])
     named = groups.join(linked, "id", "left").select("content", component.alias("component_id"))

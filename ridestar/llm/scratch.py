@@ -2,7 +2,8 @@
 
 A step that is read more than once is written as Parquet under the shared
 folder of the session (``spark.checkpoint.dir``) and read back, which also cuts
-the lineage: a lost executor never forces earlier steps to run again.
+the lineage: a lost executor never forces earlier steps to run again.  The shuffle
+files of a step are removed once its table is written.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.sources.store import new_run_folder
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Names and removes the intermediate tables that one run writes."""
@@ -23,7 +26,12 @@ class Scratch:
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` and return it read back from the shared folder."""
         path = f"{self.root}/{name}-{len(self._written)}"
-        df.write.mode("errorifexists").parquet(path)
+        before = self.spark.conf.get(REMOVE_SHUFFLES, "false")
+        self.spark.conf.set(REMOVE_SHUFFLES, "true")
+        try:
+            df.write.mode("errorifexists").parquet(path)
+        finally:
+            self.spark.conf.set(REMOVE_SHUFFLES, before)
         self._written[path] = name
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -6,7 +6,7 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from ridestar.llm.components import connected_components, link_sets, shared_signatures
+from ridestar.llm.components import connected_components, least_difference, link_sets, shared_signatures, sketch
 from ridestar.llm.scratch import Scratch
 from ridestar.llm.shingles import shingle_sets, word_hashes
 
@@ -47,6 +47,18 @@ def test_linked_sets_lose_no_link(spark):
     assert {i: got.get(i, i) for i in range(120)} == want
 
 
+def test_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(4)
+    pairs = []
+    for n in (1, 3, 15, 16, 17, 200, 3000):
+        a = rng.integers(-2**62, 2**62, n)
+        pairs += [(a, np.append(a[k:], rng.integers(-2**62, 2**62, extra))) for k in (0, n // 4, n) for extra in (0, 1, n)]
+    least = least_difference([sketch(a) for a, _ in pairs], [sketch(b) for _, b in pairs])
+    apart = np.array([len(np.setxor1d(a, b)) for a, b in pairs])
+    assert (least <= apart).all() and (least >= 0.6 * apart).mean() > 0.7
+    assert (least[apart == 0] == 0).all() and (apart == 0).any()
+
+
 def test_shingles():
     texts = ["The cat  sat on\tthe mat", "the CAT sat on the", "sat on the mat", "", " ", "é😀 x", "the cat sat on the mat the cat sat on the mat"]
     sets = [set(s.tolist()) for s in shingle_sets(pa.array(texts).slice(0))]
