@@ -25,12 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridestar.llm.scratch import Scratch
 from ridestar.llm.shingles import chunks, mixed, text_bytes
 
 MATCH_BYTES = 50
 GRAM_BYTES = 16
 BUCKET_BITS = 8
 BITMAP_BITS = 27
+PACK_BYTES = 16_000_000
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _LAST = np.iinfo(np.int64).max
@@ -176,6 +178,47 @@ def _send_spans(bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterat
             done += len(part)
 
 
+def _packed(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans to (part, packed): those of many documents that go to one part of the index, compressed together."""
+    waiting, size = [], 0
+
+    def pack() -> pa.RecordBatch:
+        spans = pa.Table.from_batches(waiting).combine_chunks()
+        # A span without text needs no place of its own; its document and position spread such rows.
+        place = spans["place"].to_numpy().view(np.uint64)
+        document = pc.fill_null(spans["doc_id"], 0).to_numpy().view(np.uint64)
+        spread = mixed(document * np.uint64(_BASE) + spans["begin"].to_numpy().view(np.uint64))
+        part = (np.where(pc.is_null(spans["span"]).to_numpy(), spread, mixed(place)) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        spans = spans.drop_columns("place").take(pa.array(order)).combine_chunks()
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        filled = np.flatnonzero(np.diff(edges))
+        packed = []
+        for i in filled.tolist():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, spans.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(spans.slice(edges[i], edges[i + 1] - edges[i]))
+            packed.append(sink.getvalue().to_pybytes())
+        return pa.RecordBatch.from_pydict({"part": pa.array(filled, pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            size += batch.nbytes
+        if size > PACK_BYTES:
+            yield pack()
+            waiting, size = [], 0
+    if waiting:
+        yield pack()
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(part, packed) to the spans."""
+    for batch in batches:
+        for packed in batch.column(1):
+            yield from pa.ipc.open_stream(packed.as_buffer())
+
+
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans in the order of their documents to (doc_id, content, begin, end) of bytes that an earlier document has."""
     levels = SuffixLevels()
@@ -211,11 +254,11 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, content, begin, end): stretches of bytes, possibly overlapping, that an earlier document has."""
     bitmap = docs.sparkSession.sparkContext.broadcast(repeated_places(docs))
-    spans = docs.mapInArrow(lambda batches: _send_spans(bitmap.value, batches),
-                            "place bigint, doc_id bigint, content bigint, begin bigint, suffixes bigint, span binary")
-    # A span without text needs no place of its own; its document spreads such rows.
-    spread = F.when(F.col("span").isNull(), F.xxhash64("doc_id", "begin")).otherwise(F.col("place"))
-    return (spans.repartition(spread).sortWithinPartitions(F.col("doc_id").asc_nulls_last())
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = docs.mapInArrow(lambda batches: _packed(parts, _send_spans(bitmap.value, batches)), "part int, packed binary")
+    return (packed.repartitionById(parts, F.col("part"))
+            .mapInArrow(_unpacked, "doc_id bigint, content bigint, begin bigint, suffixes bigint, span binary")
+            .sortWithinPartitions(F.col("doc_id").asc_nulls_last())
             .mapInArrow(_match, "doc_id bigint, content bigint, begin bigint, end bigint"))
 
 
@@ -253,8 +296,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     content = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("content")
     docs = docs.select(F.col("doc_id").cast("long"), content, F.coalesce("text", F.lit("")).alias("text"))
-    stretches = (repeated_stretches(docs).groupBy("doc_id", "content").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
-                 .toDF("_doc", "_content", "stretches"))
+    stretches = repeated_stretches(docs).groupBy("doc_id", "content").agg(F.collect_list(F.struct("begin", "end")).alias("stretches"))
+    stretches = Scratch(docs.sparkSession, "repeated_bytes").keep(stretches.toDF("_doc", "_content", "stretches"), "stretches")
     joined = docs.join(stretches, docs["doc_id"].eqNullSafe(F.col("_doc")) & (docs["content"] == F.col("_content")), "left")
     return joined.select("doc_id", "text", "stretches").mapInArrow(
         _cut, "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint")
