@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from ridestar.llm.scratch import Scratch
 
 SINGLE_TURNS = 2
+# Signatures of each set by which a candidate pair is recognised before it is made again.
+FIRST_SIGNATURES = 8
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
@@ -137,11 +139,17 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
                  .where("lo < hi").select("signature"))
         part = scratch.keep(part.join(apart, "signature"), "apart")
 
-    part = part.select("signature", "id", "size", "component")
-    x, y = part.toDF("signature", "a", "size_a", "in_a"), part.toDF("signature", "b", "size_b", "in_b")
-    # Sets of too different sizes cannot be alike, whatever they share.
+    first = part.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, FIRST_SIGNATURES).alias("first"))
+    part = scratch.keep(part.select("signature", "id", "size", "component").join(first, "id")
+                        .select("signature", "id", "size", "component", "first"), "last")
+    x = part.toDF("signature", "a", "size_a", "in_a", "first_a")
+    y = part.toDF("signature", "b", "size_b", "in_b", "first_b")
+    # Sets of too different sizes cannot be alike, whatever they share. A pair comes from the smallest signature that
+    # is among the first of both, so that it isn't made once for every signature shared; without one, from all of them.
     pairs = x.join(y, "signature").where(f"""in_a < in_b and 100 * size_a >= {percent} * size_b
-                                             and 100 * size_b >= {percent} * size_a""").select("a", "b").distinct()
+                                             and 100 * size_b >= {percent} * size_a
+                                             and coalesce(array_min(array_intersect(first_a, first_b)), signature) = signature
+                                             """).select("a", "b").distinct()
     pairs = scratch.keep(_without_unlike(pairs, sets, scratch, percent).distinct(), "pairs")
     links = scratch.keep(links.union(_resembling(pairs, sets, percent)), "alike")
     return connected_components(links, scratch)
