@@ -54,6 +54,29 @@ def test_changed_items_are_found_and_clean_texts_are_not(spark, make_docs, monke
         assert len(found) == len(got) + 1
 
 
+def test_no_item_within_the_edits_is_missed(spark, make_docs):
+    rng = np.random.default_rng(3)
+    word = lambda n: ["".join(rng.choice(list("aeioutrnsl"), int(k))) for k in rng.integers(4, 9, n)]
+    items = {n: word(n) for n in range(2, 61)}
+    rows, want = [], set()
+    for n, words in items.items():
+        for every in (1, 2, 3, 5):
+            passage = list(words)
+            for at in range(every - 1, n, every):
+                letter = int(rng.integers(0, len(passage[at])))
+                passage[at] = passage[at][:letter] + "\u00e9" * int(rng.integers(0, 3)) + passage[at][letter + 1:]
+            rows.append((len(rows), " ".join(word(20) + passage + word(20))))
+    for i, text in rows:
+        for n, words in items.items():
+            item = " ".join(words)
+            if edits_within(item, text)[0] <= len(item) // 5:
+                want.add((i, n, edits_within(item, text)[0]))
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id int, text string")
+    found = find_leaks(make_docs(rows), table).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == want
+    assert len(want) > 200 and all(r["first_word"] in (19, 20, 21) for r in found if r["doc_id"] // 4 == r["item_id"] - 2)
+
+
 def test_empty_tables(spark, make_docs):
     items = spark.createDataFrame([(1, "a b c")], "item_id int, text string")
     assert find_leaks(make_docs([]), items).count() == 0
