@@ -1,7 +1,8 @@
 """Finding paragraphs that repeat, word for word or nearly, within and across documents.
 
-A paragraph is a line of at least five words.  Equal paragraphs are one from the
-start.  The others get MinHash signatures over five-word shingles, cut into as
+A paragraph is a line with at least one word.  Equal paragraphs are one from the
+start, and those of fewer than five words can only be equal or different: their whole
+sequence is their only shingle.  The others get MinHash signatures over five-word shingles, cut into as
 many bands as it takes to bring together ``RECALL`` of all pairs at the threshold;
 paragraphs that collide in a band are verified by their exact Jaccard similarity
 and clustered by connected components.  The first paragraph of a cluster stays.
@@ -30,7 +31,7 @@ BANDS = math.ceil(math.log(1 - RECALL) / math.log(1 - (PERCENT / 100) ** BAND_RO
 
 
 def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """(text number, line number, words, shingles of all lines, first shingle of each line) of lines with enough words."""
+    """(text number, line number, words, shingles of all lines, first shingle of each line) of lines with words."""
     done = 0
     for part in chunks(texts):
         lines = pc.split_pattern(part, "\n")
@@ -39,14 +40,21 @@ def _paragraphs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.nd
         n = np.diff(edges)
         text = np.repeat(np.arange(len(part)), per_text)
         line = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        fit = np.flatnonzero(n >= WORDS)
+        fit, long = np.flatnonzero(n), np.flatnonzero(n >= WORDS)
         # Shingles of the whole chunk, without those that run over the end of a line.
         every = shingle_hashes(words) if len(words) >= WORDS else np.zeros(0, np.uint64)
         inside = np.zeros(len(every) + 1, np.int32)
-        np.add.at(inside, edges[fit], 1)
-        np.add.at(inside, edges[fit + 1] - WORDS + 1, -1)
-        shingles = every[np.cumsum(inside[:-1]) > 0]
-        yield text[fit] + done, line[fit], n[fit], shingles, np.cumsum(n[fit] - WORDS + 1) - (n[fit] - WORDS + 1)
+        np.add.at(inside, edges[long], 1)
+        np.add.at(inside, edges[long + 1] - WORDS + 1, -1)
+        count = np.maximum(n[fit] - WORDS + 1, 1)
+        begins = np.cumsum(count) - count
+        shingles = np.zeros(count.sum(), np.uint64)
+        shingles[np.repeat(n[fit] >= WORDS, count)] = every[np.cumsum(inside[:-1]) > 0]
+        for size in range(1, WORDS):
+            short = n[fit] == size
+            if short.any():
+                shingles[begins[short]] = shingle_hashes(words, size)[edges[fit[short]]]
+        yield text[fit] + done, line[fit], n[fit], shingles, begins
         done += len(part)
 
 
@@ -58,7 +66,7 @@ def _contents(shingles: np.ndarray, begins: np.ndarray) -> list[bytes]:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to one row per paragraph with its content and the hashes of its bands."""
+    """(doc_id, text) to one row per paragraph with its content and, from five words on, the hashes of its bands."""
     for batch in batches:
         for text, line, n, shingles, begins in _paragraphs(batch.column(1)):
             bands = np.zeros((len(text), BANDS), np.uint64)
@@ -67,11 +75,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     salt = np.uint64((band * BAND_ROWS + row + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
                     least = np.minimum.reduceat(mixed(shingles ^ salt), begins)
                     bands[:, band] = mixed(bands[:, band] + least + np.uint64(band))
-            flat = pa.array(bands.reshape(-1).view(np.int64))
+            long = n >= WORDS
+            flat = pa.array(bands[long].reshape(-1).view(np.int64))
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).take(pa.array(text)), "paragraph": pa.array(line, pa.int64()), "n_words": pa.array(n, pa.int64()),
                 "id": pa.array(_contents(shingles, begins), pa.binary()),
-                "bands": pa.ListArray.from_arrays(pa.array(np.arange(len(text) + 1) * BANDS, pa.int32()), flat)})
+                "bands": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long)) * BANDS, pa.int32()), flat)})
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +97,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
 
     ``paragraph`` counts the lines of the text from 0.  The first of a cluster by
     doc_id and line stays, all others are marked as removed.  Texts that are null
-    or have no line of five words give no rows.  Rows with a null doc_id come
+    or have no words give no rows.  Rows with a null doc_id come
     after all others; rows that share a doc_id and a line both count as the first.
     """
     scratch = Scratch(docs.sparkSession, "paragraphs")

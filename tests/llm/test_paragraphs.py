@@ -32,5 +32,13 @@ def test_clusters_equal_all_pairs(make_docs):
     assert all(r["removed"] == (k != want[k]) for k, r in got.items())
 
 
+def test_equal_short_lines_are_found(make_docs):
+    rows = [(1, "Read more\none two three four\nHome"), (2, "a b c d e f\nread  MORE\nread\nmore"), (3, "home\n\none two three\nread more now"),
+            (4, "one two three four\none two three four five")]
+    got = {(r["doc_id"], r["paragraph"]): (r["n_words"], r["first_doc_id"], r["first_paragraph"], r["removed"]) for r in repeated_paragraphs(make_docs(rows)).collect()}
+    assert got == {(1, 0): (2, 1, 0, False), (2, 1): (2, 1, 0, True), (1, 1): (4, 1, 1, False), (4, 0): (4, 1, 1, True),
+                   (1, 2): (1, 1, 2, False), (3, 0): (1, 1, 2, True)}
+
+
 def test_empty_table(make_docs):
     assert repeated_paragraphs(make_docs([])).count() == 0
