@@ -59,9 +59,10 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     before = full.rowsBetween(Window.unboundedPreceding, -1)
     left = share * F.sum("source_size").over(every) - F.coalesce(F.sum("cap").over(before), F.lit(0.0))
     weight_left = F.sum("w").over(full.rowsBetween(0, Window.unboundedFollowing))
-    level = per.select("*", (left / weight_left).alias("level"))
+    level = per.select("*", (left / weight_left).alias("level"), F.row_number().over(full).alias("place"))
+    # The first source that fits sets the level; sources with equal ratios are told apart by their place in the order.
     fits = F.col("level") * F.col("w") <= F.col("cap")
-    final = F.min(F.when(fits, F.struct(F.col("cap") / F.col("w"), F.col("level"))))
+    final = F.min(F.when(fits, F.struct("place", "level")))
     shared = level.select("*", final.over(every)["level"].alias("shared"))
     target = F.when(F.col("shared").isNull(), F.col("cap")).otherwise(F.least("cap", F.col("shared") * F.col("w")))
     return shared.select("source", "source_size", "n_docs", target.alias("target"))

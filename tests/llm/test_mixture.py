@@ -25,8 +25,13 @@ def shared_out(sizes, share=1.5, most=2.0):
     return target
 
 
-def test_targets(spark):
-    sizes = {"a": 10, "b": 500, "é": 90, "z": 1000, None: 30, "c": 0, "B": 7}
+@pytest.mark.parametrize("sizes", [
+    {"a": 10, "b": 500, "é": 90, "z": 1000, None: 30, "c": 0, "B": 7},
+    {"a": 300, "b": 100, "c": 200},  # equal ratios of limit to weight
+    {"a": 300, "b": 100, "c": 200, "d": 30, "e": 10, "f": 9000},
+    {"a": 0, "b": 0},
+])
+def test_targets(spark, sizes):
     rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
     want = shared_out(sizes)
     got = {r["source"]: r["target"] for r in source_targets(rows).collect()}
