@@ -38,12 +38,12 @@ from ridestar.llm.scratch import Scratch
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-SHARD_IDS = 4_000_000
+SHARD_IDS = 1_000_000
 BATCH_TEXTS = 5000
 TURNS = 4
 RULES_PER_TURN = 4000
 LEAST_PAIRS = 24
-CACHED_WORDS = 2_000_000
+CACHED_WORDS = 1_000_000
 _SLOT_BITS = 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
