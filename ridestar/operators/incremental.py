@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from ridestar.operators.dedup import latest_per_key
 from ridestar.operators.joins import broadcast_if_small
 
+_PART = "__part"
+
 
 def high_water_mark(target: DataFrame | None, cursor: str):
     """Greatest non-NULL cursor value of the stored table; None when absent or empty.
@@ -63,6 +66,28 @@ def align_columns(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.select(*cols)
 
 
+def merge_parts(parts: list[DataFrame], key: str, order: str | None = None, small: bool = False) -> DataFrame:
+    """One table from its first rows and the parts that came later, each with one row per key.
+
+    Of equal keys the row with the greatest ``order`` counts (see
+    :func:`ridestar.operators.dedup.latest_per_key`), or that of the last part if
+    ``order`` is None.  The last part sets the columns.  ``small`` says that the
+    keys of the later parts may be broadcast: then the first rows, by far the
+    most, are never shuffled.
+    """
+    first, *later = [align_columns(part, parts[-1]) for part in parts]
+    changes = later[0].withColumn(_PART, F.lit(0))
+    for i, part in enumerate(later[1:], 1):
+        changes = changes.unionByName(part.withColumn(_PART, F.lit(i)))
+    keys = changes.select(key).where(F.col(key).isNotNull()).distinct()
+    keys = F.broadcast(keys) if small else keys
+    if order is None:
+        current = latest_per_key(changes, key, _PART, tie_break=[]).drop(_PART)
+    else:
+        current = latest_per_key(first.join(keys, key, "left_semi").select(*first.columns).unionByName(changes.drop(_PART)), key, order)
+    return first.join(keys, key, "left_anti").select(*first.columns).unionByName(current)
+
+
 def upsert(target: DataFrame | None, batch: DataFrame, key: str) -> DataFrame:
     """Batch rows replace stored rows with the same key; new keys are added; nothing is deleted.
 

@@ -2,21 +2,17 @@
 
 A load run of one table:
 
-1. reads the stored staged table and its high-water mark (one scalar);
+1. reads the stored table's high-water mark (one scalar);
 2. takes the raw rows whose cursor is strictly above the mark (all rows for
    a new or empty table; ``lookback`` re-reads a window below the mark);
 3. cleans them and keeps the latest row per key;
-4. upserts the batch by key, deleting nothing, with the batch's columns;
-5. writes the result as a new version of the table (atomic switch-over).
+4. adds them to the table as a part, with the batch's columns.
 
-A rerun after a stop starts from the last committed version, so it reads the
-same batch again and ends with the same table.  Rows landing late at or
-below the mark are missed until a full reload, as with any strict cursor;
-:func:`late_version_loss` measures that loss and ``lookback`` bounds it.
-
-Cost at scale: the upsert rewrites the table, so one run costs a scan of the
-stored table plus the batch.  The batch's keys are broadcast (after a size
-check) into the anti-join, so the stored table is not shuffled.
+Readers get the latest row of every key over all parts, so an older row never
+replaces a newer one.  A run writes as much as its batch holds.  A rerun after a
+stop reads the same batch again and ends with the same table.  Rows landing
+late at or below the mark are missed until a full reload, as with any strict
+cursor; :func:`late_version_loss` measures that loss and ``lookback`` bounds it.
 """
 
 from __future__ import annotations
@@ -30,10 +26,8 @@ from pyspark.sql import functions as F
 from ridestar.functions import utc_date
 from ridestar.operators.dedup import latest_per_key
 from ridestar.operators.incremental import (
-    guarded_upsert,
     high_water_mark,
     rows_above,
-    upsert,
     upsert_counts,
 )
 from ridestar.plans.staging import CLEANERS
@@ -58,25 +52,19 @@ class LoadResult:
 
 
 def load_table(store: TableStore, table: str, raw: DataFrame, lookback: dt.timedelta | None = None,
-               guarded: bool = False, count: bool = False) -> LoadResult | None:
-    """One incremental run of ``table`` from the raw rows in ``raw``; writes a new table version.
+               count: bool = False, step: str | None = None) -> LoadResult | None:
+    """One incremental run of ``table`` from the raw rows in ``raw``; adds one part to the stored table.
 
-    ``guarded`` replaces a stored row only by a row that is not older (needed
-    when ``lookback`` re-reads rows or batches may arrive out of order).
-    ``count`` also reports how many keys were inserted and replaced.
+    ``count`` also reports how many keys were inserted and replaced.  A named ``step`` runs once.
     """
     key, cursor = KEYS[table]
     name = staged_name(table)
-    target = store.read(name)
-    mark = high_water_mark(target, cursor)
+    mark = high_water_mark(store.read_all(name, cursor), cursor)
     batch = latest_per_key(CLEANERS[table](rows_above(raw, cursor, mark, lookback)), key, cursor)
     if count:
-        before, inserted, replaced = upsert_counts(target, batch, key)
-    merged = guarded_upsert(target, batch, key, cursor) if guarded else upsert(target, batch, key)
-    out = store.write(name, merged)
-    if count:
-        return LoadResult(table, before, inserted, replaced, out.count())
-    return None
+        before, inserted, replaced = upsert_counts(store.read(name), batch, key)
+    store.append(name, batch, key, cursor, step)
+    return LoadResult(table, before, inserted, replaced, store.row_count(name)) if count else None
 
 
 def load_from_raw(spark: SparkSession, raw_root: str, store: TableStore, table: str) -> DataFrame:
@@ -136,11 +124,10 @@ def backfill_by_month(spark: SparkSession, raw: DataFrame, store: TableStore, ta
 
     The raw rows are first written once, partitioned by month, so each run
     reads only its own month (partition pruning) instead of rescanning the
-    raw table.  Each run commits a table version before the next starts.  A
-    restarted backfill repeats completed months harmlessly: their rows are at
-    or below the stored mark and are skipped.  Rows with a NULL cursor go
-    into a final run, where the strict cursor loads them only into an empty
-    table.
+    raw table.  Each run commits its part, which carries the month's name, before
+    the next starts; a restarted backfill goes on with the first month that has
+    none.  Rows with a NULL cursor go into a final run, where the strict cursor
+    loads them only into an empty table.
     """
     _, cursor = KEYS[table]
     landing_name = f"backfill_input_{table}"
@@ -154,14 +141,17 @@ def backfill_by_month(spark: SparkSession, raw: DataFrame, store: TableStore, ta
     months = [r[0] for r in landed.select(_MONTH).distinct().where(F.col(_MONTH).isNotNull())
               .orderBy(_MONTH).collect()]
     for m in months + [None]:
+        step = f"month-{m or 'none'}"
+        if store.applied(staged_name(table), step) is not None:
+            continue
         part = landed.where(F.col(_MONTH).isNull() if m is None else F.col(_MONTH) == m).drop(_MONTH)
-        load_table(store, table, part)
+        load_table(store, table, part, step=step)
     return store.read(staged_name(table))
 
 
-def run_backfill_staged_trips_monthly(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Backfill staged trips month by month through the incremental loader."""
-    store = TableStore(spark, new_run_folder(spark, "backfill_trips"))
+def run_backfill_staged_trips_monthly(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
+    """Backfill staged trips month by month through the incremental loader; a given ``store`` is continued."""
+    store = store or TableStore(spark, new_run_folder(spark, "backfill_trips"))
     return backfill_by_month(spark, read_raw(spark, raw_root, "trips"), store, "trips")
 
 

@@ -11,18 +11,20 @@ trips unless the surge threshold moved.
 from __future__ import annotations
 
 import datetime as dt
+import re
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators.dedup import latest_per_key
-from ridestar.operators.incremental import guarded_upsert, high_water_mark, rows_above
+from ridestar.operators.incremental import high_water_mark, rows_above
 from ridestar.operators.joins import broadcast_if_small
 from ridestar.plans import drivers, marts, riders, staging, trips
 from ridestar.plans.loads import staged_name
 from ridestar.sources.raw import read_raw
-from ridestar.sources.schemas import KEYS
-from ridestar.sources.store import TableStore, new_run_folder
+from ridestar.sources.schemas import KEYS, PAYMENTS
+from ridestar.sources.store import TableStore, shared_work_root
 
 
 def validate_key(df: DataFrame, key: str, table: str) -> None:
@@ -33,36 +35,39 @@ def validate_key(df: DataFrame, key: str, table: str) -> None:
         raise ValueError(f"{table}.{key}: {r['nulls']} NULL and {r['repeats']} repeated values")
 
 
-def _write_mart(spark: SparkSession, name: str, df: DataFrame, key: str) -> DataFrame:
-    store = TableStore(spark, new_run_folder(spark, f"build_{name}"))
-    out = store.write(name, df)
-    validate_key(out, key, name)
-    return out
+def mart_store(spark: SparkSession, raw_root: str) -> TableStore:
+    """The place of the marts built from ``raw_root``: the same one on every run, under the shared work folder."""
+    return TableStore(spark, f"{shared_work_root(spark)}/ridestar/marts/{zlib.crc32(raw_root.encode()):08x}")
 
 
-def run_build_fct_trips(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Build the trip fact from raw trips, cities and payments, write it and validate its key."""
+def write_mart(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace a mart; the old one stays current if the new one's key is NULL or repeated anywhere."""
+    return store.write(name, df, check=lambda written: validate_key(written, MART_KEYS[name], name))
+
+
+def run_build_fct_trips(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
+    """Build the trip fact from raw trips, cities and payments and replace the stored one."""
     from ridestar.plans.models import fact_models
 
-    return _write_mart(spark, "fct_trips", fact_models(spark, raw_root).fct_trips, "trip_id")
+    return write_mart(store or mart_store(spark, raw_root), "fct_trips", fact_models(spark, raw_root).fct_trips)
 
 
-def run_build_dim_drivers(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
+def run_build_dim_drivers(spark: SparkSession, raw_root: str, as_of=None, store: TableStore | None = None) -> DataFrame:
     from ridestar.plans.models import RawModels
 
-    return _write_mart(spark, "dim_drivers", RawModels(spark, raw_root, as_of).dim_drivers, "driver_id")
+    return write_mart(store or mart_store(spark, raw_root), "dim_drivers", RawModels(spark, raw_root, as_of).dim_drivers)
 
 
-def run_build_dim_riders(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
+def run_build_dim_riders(spark: SparkSession, raw_root: str, as_of=None, store: TableStore | None = None) -> DataFrame:
     from ridestar.plans.models import RawModels
 
-    return _write_mart(spark, "dim_riders", RawModels(spark, raw_root, as_of).dim_riders, "rider_id")
+    return write_mart(store or mart_store(spark, raw_root), "dim_riders", RawModels(spark, raw_root, as_of).dim_riders)
 
 
-def run_build_dim_cities(spark: SparkSession, raw_root: str) -> DataFrame:
+def run_build_dim_cities(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
     from ridestar.plans.models import RawModels
 
-    return _write_mart(spark, "dim_cities", RawModels(spark, raw_root).dim_cities, "city_id")
+    return write_mart(store or mart_store(spark, raw_root), "dim_cities", RawModels(spark, raw_root).dim_cities)
 
 
 # -- full refresh ---------------------------------------------------------------
@@ -83,7 +88,7 @@ def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
     Staged drivers and cities are small and recomputed from raw on read.
     Thresholds use exact percentiles so flags are reproducible.  Rerunning
     after a stop writes every table again as a new version and ends with the
-    same contents.
+    same contents.  A mart becomes current only after its key has been checked.
     """
     raw = {t: read_raw(spark, raw_root, t) for t in
            ["trips", "payments", "riders", "driver_status_events", "drivers", "cities"]}
@@ -107,126 +112,136 @@ def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
     w["driver_activity"] = store.write("driver_activity", drivers.driver_activity(sessions))
     w["rider_lifetime_value"] = store.write(
         "rider_lifetime_value", riders.rider_lifetime_value(w["trips_enriched"], w["staged_riders"], as_of))
-    w["fct_trips"] = store.write("fct_trips", trips.fct_trips(
+    w["fct_trips"] = write_mart(store, "fct_trips", trips.fct_trips(
         w["trips_enriched"], w["staged_payments"], w["surge_thresholds"]))
-    w["dim_drivers"] = store.write("dim_drivers", marts.dim_drivers(
+    w["dim_drivers"] = write_mart(store, "dim_drivers", marts.dim_drivers(
         staged_drivers, w["driver_trip_summary"], w["driver_activity"]))
-    w["dim_riders"] = store.write("dim_riders", marts.dim_riders(w["rider_lifetime_value"]))
-    w["dim_cities"] = store.write("dim_cities", marts.dim_cities(staged_cities))
-    for name, key in MART_KEYS.items():
-        validate_key(w[name], key, name)
+    w["dim_riders"] = write_mart(store, "dim_riders", marts.dim_riders(w["rider_lifetime_value"]))
+    w["dim_cities"] = write_mart(store, "dim_cities", marts.dim_cities(staged_cities))
     counts = [(name, w[name].count()) for name in STAR_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def run_full_refresh_star_schema(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
-    store = TableStore(spark, new_run_folder(spark, "star_schema"))
-    return full_refresh(spark, raw_root, store, as_of)
+def run_full_refresh_star_schema(spark: SparkSession, raw_root: str, as_of=None, store: TableStore | None = None) -> DataFrame:
+    return full_refresh(spark, raw_root, store or mart_store(spark, raw_root), as_of)
 
 
 # -- incremental fact refresh --------------------------------------------------------
 
 FACT = "fct_trips"
 THRESHOLDS = "surge_thresholds"
+COUNTS = "surge_counts"
 
 
-def stage_changes(store: TableStore, table: str, raw_batch: DataFrame,
-                  step: str | None = None) -> tuple[DataFrame | None, DataFrame | None]:
-    """Clean ``raw_batch`` and upsert it into the stored staged table, never moving a key backwards.
-
-    Returns (changed, replaced): the staged rows that were inserted or
-    replaced, and the stored rows they replaced; (None, None) for an empty
-    batch.  ``step`` names the run, so that a replay reads the same inputs and writes nothing twice.
-    """
+def add_rows(store: TableStore, table: str, raw_batch: DataFrame, step: str | None = None) -> None:
+    """Clean ``raw_batch`` and add it to the stored staged table; an older row never replaces a newer one."""
     key, cursor = KEYS[table]
-    name = staged_name(table)
-    if raw_batch.isEmpty():
-        return None, None
-    target = store.read(name, before=step)
-    batch = latest_per_key(staging.CLEANERS[table](raw_batch), key, cursor)
-    if target is None:
-        return store.write(name, batch, step=step), None
-    batch_keys = broadcast_if_small(batch.select(key))
-    # Keep the rows about to be replaced: their old foreign keys are affected too.
-    replaced = store.write(f"{name}_replaced", target.join(batch_keys, key, "left_semi"), step=step)
-    merged = store.write(name, guarded_upsert(target, batch, key, cursor), step=step)
-    b = broadcast_if_small(batch.select(F.col(key).alias("__k"), F.col(cursor).alias("__c")))
-    changed = merged.join(b, (merged[key] == b["__k"]) & merged[cursor].eqNullSafe(b["__c"]), "left_semi")
-    return changed, replaced
-
-
-def apply_trip_changes(store: TableStore, trips_batch: DataFrame, payments_batch: DataFrame,
-                       raw_cities: DataFrame, step: str | None = None) -> DataFrame:
-    """Fold new raw trip and payment rows into the stored staged tables and trip fact.
-
-    1. Upsert the rows into the staged tables (an older version never
-       replaces a newer one).
-    2. Affected trips: changed trips, plus the trips of changed payments and
-       of the payment versions they replaced.
-    3. Recompute the exact surge thresholds over all staged trips.
-    4. If p99 moved (or there is no fact yet), rebuild the whole fact;
-       otherwise rebuild only the affected trips and upsert them by trip id.
-
-    No trip is ever deleted.  Replaying a named ``step``, also
-    one that stopped between two tables, reads the same inputs and goes on.
+    if not raw_batch.isEmpty():
+        store.append(staged_name(table), latest_per_key(staging.CLEANERS[table](raw_batch), key, cursor), key, cursor, step)
+
+
+def _touched(rows: DataFrame | None, by: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among those of ``by``."""
+    keys = broadcast_if_small(by.select(key).distinct())
+    return keys.limit(0) if rows is None else rows.join(keys, key, "left_semi")
+
+
+def _current_counts(store: TableStore, added: DataFrame | None, seen: int, last: str | None, step: str) -> DataFrame:
+    """Trips of each surge multiplier: those of the step ``last``, changed by the trips added since version ``seen``."""
+    name = staged_name("trips")
+    counts = store.written_by(COUNTS, last)
+    if counts is None or added is None:
+        return store.write(COUNTS, trips.surge_counts(store.read(name)), step=step)
+    key, cursor = KEYS["trips"]
+    columns = [key, cursor, "surge_multiplier"]
+    replaced = _touched(store.read(name, below=seen + 1), added, key).select(added.columns)
+    now = latest_per_key(replaced.unionByName(added), key, cursor)
+    changes = (now.select(*columns, F.lit(1).alias("n")).unionByName(replaced.select(*columns, F.lit(-1).alias("n")))
+               .where(F.col("surge_multiplier").isNotNull()).select("surge_multiplier", F.col("n").cast("long")))
+    counts = counts.unionByName(changes).groupBy("surge_multiplier").agg(F.sum("n").alias("n")).where("n != 0")
+    return store.write(COUNTS, counts, step=step)
+
+
+def update_fact(store: TableStore, raw_cities: DataFrame) -> DataFrame | None:
+    """Bring the stored trip fact up to date with the stored staged trips and payments.
+
+    The fact's last step names the versions of both tables that it was made from.
+    What they gained since is all that counts, whichever job added it and
+    however many runs stopped in between:
+
+    1. affected trips are those added, and the trips of payments added or replaced;
+    2. the number of trips of each surge multiplier changes by the added trips,
+       and the exact surge thresholds follow from it;
+    3. if p99 moved, or there is no fact yet, the whole fact is built; otherwise
+       only the affected trips are built and added to it.
+
+    No trip is ever deleted.  Returns None while there are no trips.
     """
+    names = [staged_name("trips"), staged_name("payments")]
+    current = [store.current_version(n) or 0 for n in names]
+    if not current[0]:
+        return None
+    step = "trips-{}-payments-{}".format(*current)
+    last = store.last_step(FACT)
+    if last == step:
+        return store.read(FACT)
+    seen = [int(v) for v in re.fullmatch(r"trips-(\d+)-payments-(\d+)", last).groups()] if last else [0, 0]
+    staged_trips, payments = (store.read(n) for n in names)
+    if payments is None:
+        payments = staging.stage_payments(store.spark.createDataFrame([], PAYMENTS))
+        added_payments = payments
+    else:
+        added_payments = store.added_since(names[1], seen[1])
+    added_trips = store.added_since(names[0], seen[0])
+
+    counts = _current_counts(store, added_trips, seen[0], last, step)
+    thresholds = store.write(THRESHOLDS, trips.thresholds_from_counts(counts), step=step)
+    before = store.written_by(THRESHOLDS, last)
+    moved = before is None or before.first()["p99_surge"] != thresholds.first()["p99_surge"]
     cities = staging.stage_cities(raw_cities)
-    changed_trips, _ = stage_changes(store, "trips", trips_batch, step)
-    changed_payments, replaced_payments = stage_changes(store, "payments", payments_batch, step)
-    staged_trips = store.read(staged_name("trips"))
-    staged_payments = store.read(staged_name("payments"))
-    if staged_trips is None:
+    if moved or added_trips is None or added_payments is None:
+        store.write(FACT, trips.fct_trips(trips.enrich_trips(staged_trips, cities), payments, thresholds), step=step)
         return store.read(FACT)
-    if staged_payments is None:
-        staged_payments = staging.stage_payments(payments_batch.limit(0))
-
-    old_th = store.read(THRESHOLDS, before=step)
-    new_th = store.write(THRESHOLDS, trips.surge_thresholds(staged_trips, exact=True), step=step)
-    old_p99 = None if old_th is None else old_th.first()["p99_surge"]
-    new_p99 = new_th.first()["p99_surge"]
-    fact = store.read(FACT, before=step)
-    if fact is None or old_th is None or old_p99 != new_p99:
-        enriched = trips.enrich_trips(staged_trips, cities)
-        return store.write(FACT, trips.fct_trips(enriched, staged_payments, new_th), step=step)
-
-    parts = [d.select("trip_id") for d in (changed_trips, changed_payments, replaced_payments) if d is not None]
-    if not parts:
-        return store.write(FACT, fact, step=step) if step is not None else fact
-    affected = parts[0]
-    for p in parts[1:]:
-        affected = affected.unionByName(p)
-    affected = store.write("affected_trips", affected.where(F.col("trip_id").isNotNull()).distinct(),
-                           step=step)
-    affected = broadcast_if_small(affected)
-    enriched = trips.enrich_trips(staged_trips.join(affected, "trip_id", "left_semi"), cities)
-    payments = staged_payments.join(affected, "trip_id", "left_semi")
-    rebuilt = trips.fct_trips(enriched, payments, new_th)
-    kept = fact.join(affected, "trip_id", "left_anti")
-    return store.write(FACT, kept.unionByName(rebuilt), step=step)
-
-
-def _rows_since_mark(store: TableStore, table: str, raw: DataFrame, step: str) -> DataFrame:
-    """Raw rows above the staged table's high-water mark before ``step``, plus rows with a NULL cursor."""
-    _, cursor = KEYS[table]
-    mark = high_water_mark(store.read(staged_name(table), before=step), cursor)
-    return raw if mark is None else rows_above(raw, cursor, mark).union(raw.where(F.col(cursor).isNull()))
+
+    replaced = _touched(store.read(names[1], below=seen[1] + 1), added_payments, "payment_id")
+    affected = added_trips.select("trip_id").unionByName(added_payments.select("trip_id"))
+    if "trip_id" in replaced.columns:
+        affected = affected.unionByName(replaced.select("trip_id"))
+    affected = store.write("affected_trips", affected.where(F.col("trip_id").isNotNull()).distinct(), step=step)
+    rebuilt = trips.fct_trips(trips.enrich_trips(_touched(staged_trips, affected, "trip_id"), cities),
+                              _touched(payments, affected, "trip_id"), thresholds)
+    store.append(FACT, rebuilt, "trip_id", step=step)
+    return store.read(FACT)
+
+
+def apply_trip_changes(store: TableStore, trips_batch: DataFrame, payments_batch: DataFrame,
+                       raw_cities: DataFrame, step: str | None = None) -> DataFrame | None:
+    """Add new raw trips and payments to the staged tables and bring the fact up to date; a named ``step`` adds them once."""
+    add_rows(store, "trips", trips_batch, step)
+    add_rows(store, "payments", payments_batch, step)
+    return update_fact(store, raw_cities)
+
+
+def _new_rows(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
+    """Raw rows above the staged table's high-water mark, and rows without a time whose key is not stored yet."""
+    key, cursor = KEYS[table]
+    stored = store.read_all(staged_name(table), cursor)
+    mark = None if stored is None else high_water_mark(stored, cursor)
+    if mark is None:
+        return raw
+    untimed = raw.where(F.col(cursor).isNull() & F.col(key).isNotNull())
+    known = _touched(store.read_all(staged_name(table), key), untimed, key).distinct()
+    return rows_above(raw, cursor, mark).unionByName(untimed.join(known, key, "left_anti").select(raw.columns))
 
 
 def refresh_fct_trips(store: TableStore, raw_trips: DataFrame, raw_payments: DataFrame,
-                      raw_cities: DataFrame) -> DataFrame:
-    """Bring the stored trip fact up to date with the raw trips and payments.
-
-    Reads the rows above each staged table's high-water mark (rows with a
-    NULL time are always re-examined; the version guard keeps them from
-    replacing dated rows) and applies them with :func:`apply_trip_changes`.
-    A run is named after the fact that it starts from.  If it stops before the
-    next fact is committed, a rerun has the same name, takes its marks from the
-    tables as they were before the stopped run, and ends with the same fact.
+                      raw_cities: DataFrame) -> DataFrame | None:
+    """Load what is new in the raw trips and payments and bring the stored trip fact up to date.
+
+    A run may stop anywhere: the next one loads what is still missing and
+    updates the fact by everything added since it was last written.
     """
-    step = f"refresh-{store.current_version(FACT) or 0}"
-    return apply_trip_changes(
-        store, _rows_since_mark(store, "trips", raw_trips, step), _rows_since_mark(store, "payments", raw_payments, step),
-        raw_cities, step)
+    return apply_trip_changes(store, _new_rows(store, "trips", raw_trips), _new_rows(store, "payments", raw_payments), raw_cities)
 
 
 def run_refresh_fct_trips(spark: SparkSession, raw_root: str, store: TableStore) -> DataFrame:

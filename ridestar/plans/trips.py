@@ -12,11 +12,12 @@ instead of re-joining three trip-grain tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridestar.functions import minutes_between, round_money, utc_date
 from ridestar.operators.joins import broadcast_if_small
+from ridestar.operators.ranks import with_rows_upto
 from ridestar.plans.sqlparts import with_views
 from ridestar.plans.staging import STAGED_CITIES_SQL, STAGED_PAYMENTS_SQL, STAGED_TRIPS_SQL
 
@@ -91,9 +92,8 @@ def surge_thresholds(staged_trips: DataFrame, exact: bool = False, accuracy: int
     Over trips of any status that have a multiplier.  The approximate form
     uses Spark's quantile sketch (relative rank error ``1/accuracy``) with
     partial aggregation.  The exact form returns, for p in (0.95, 0.99), the
-    smallest multiplier v such that at least p of all multipliers are <= v;
-    it counts rows per distinct multiplier first, so only one row per
-    distinct multiplier is ever sorted.
+    smallest multiplier v such that at least p of all multipliers are <= v, from
+    one row for each distinct multiplier.
     """
     s = staged_trips.select(F.col("surge_multiplier").alias("m")).where(F.col("m").isNotNull())
     if not exact:
@@ -106,18 +106,23 @@ def surge_thresholds(staged_trips: DataFrame, exact: bool = False, accuracy: int
             F.get("q", 0).alias("p95_surge"), F.get("q", 1).alias("p99_surge"),
             "avg_surge", "max_surge", "total_trips_analysed",
         )
-    per_value = s.groupBy("m").agg(F.count(F.lit(1)).alias("n"))
-    ordered = Window.orderBy("m")
-    ranked = per_value.select(
-        "m", "n",
-        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
-        F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("total"),
-    )
-    return ranked.agg(
-        F.min(F.when(F.col("cum") * 100 >= F.col("total") * 95, F.col("m"))).alias("p95_surge"),
-        F.min(F.when(F.col("cum") * 100 >= F.col("total") * 99, F.col("m"))).alias("p99_surge"),
-        (F.sum(F.col("m") * F.col("n")) / F.sum("n")).alias("avg_surge"),
-        F.max("m").alias("max_surge"),
+    return thresholds_from_counts(surge_counts(staged_trips))
+
+
+def surge_counts(staged_trips: DataFrame) -> DataFrame:
+    """How many trips have each surge multiplier: (surge_multiplier, n), without trips that lack one."""
+    return (staged_trips.where(F.col("surge_multiplier").isNotNull()).groupBy("surge_multiplier")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def thresholds_from_counts(counts: DataFrame) -> DataFrame:
+    """The exact surge statistics from the number of trips of each multiplier."""
+    m = F.col("surge_multiplier")
+    return with_rows_upto(counts, "surge_multiplier").agg(
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 95, m)).alias("p95_surge"),
+        F.min(F.when(F.col("upto") * 100 >= F.col("total") * 99, m)).alias("p99_surge"),
+        (F.sum(m * F.col("n")) / F.sum("n")).alias("avg_surge"),
+        F.max(m).alias("max_surge"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_trips_analysed"),
     )
 

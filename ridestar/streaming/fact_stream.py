@@ -43,10 +43,11 @@ def fact_stream(spark: SparkSession, raw_root: str, store: TableStore, checkpoin
     return writer.start()
 
 
-def run_stream_fct_trips(spark: SparkSession, raw_root: str) -> DataFrame:
+def run_stream_fct_trips(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
     """Process all landed trip and payment files through the fact stream and return the fact."""
     root = new_run_folder(spark, "stream_fct")
-    store = TableStore(spark, f"{root}/tables")
-    fact_stream(spark, raw_root, store, f"{root}/checkpoint").awaitTermination()
+    store = store or TableStore(spark, f"{root}/tables")
+    fact_stream(spark, raw_root, store, checkpoint or f"{root}/checkpoint").awaitTermination()
     fact = store.read(FACT)
     return fact if fact is not None else RawModels(spark, raw_root).fct_trips.limit(0)

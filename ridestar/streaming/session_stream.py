@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators.dedup import latest_per_key
-from ridestar.operators.incremental import guarded_upsert
 from ridestar.operators.joins import broadcast_if_small
 from ridestar.plans.drivers import online_sessions
 from ridestar.plans.loads import staged_name
@@ -43,8 +42,8 @@ def apply_event_batch(store: TableStore, batch: DataFrame, step: str) -> None:
     """Fold one micro-batch of events into the stored events and revise the sessions that it touches."""
     staged = latest_per_key(clean_driver_status_events(batch), "event_id", "event_timestamp")
     old_events = store.read(EVENTS, before=step)
-    events = store.write(EVENTS, guarded_upsert(old_events, staged, "event_id", "event_timestamp"),
-                         step=step)
+    staged = store.append(EVENTS, staged, "event_id", "event_timestamp", step)
+    events = store.read(EVENTS)
     if store.read(SESSIONS, before=step) is None:
         # The events may have been loaded by other jobs before this stream began.
         store.write(SESSIONS, online_sessions(events), step=step)
@@ -88,10 +87,11 @@ def session_stream(spark: SparkSession, raw_root: str, store: TableStore, checkp
     return writer.start()
 
 
-def run_stream_driver_sessions(spark: SparkSession, raw_root: str) -> DataFrame:
+def run_stream_driver_sessions(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
     """Process all landed status-event files through the session stream and return the sessions."""
     root = new_run_folder(spark, "stream_sessions")
-    store = TableStore(spark, f"{root}/tables")
-    session_stream(spark, raw_root, store, f"{root}/checkpoint").awaitTermination()
+    store = store or TableStore(spark, f"{root}/tables")
+    session_stream(spark, raw_root, store, checkpoint or f"{root}/checkpoint").awaitTermination()
     out = store.read(SESSIONS)
     return out if out is not None else spark.createDataFrame([], SESSION_SCHEMA)

@@ -1,9 +1,8 @@
 """Continuous staging of raw tables with Structured Streaming.
 
 Raw files are read as a stream with the declared schema.  Every micro-batch
-is cleaned, reduced to the latest row per key and upserted into the staged
-table with a version guard, so a late row older than the stored one changes
-nothing while a newer one replaces it, whatever the arrival order.  Unlike
+is cleaned, reduced to the latest row per key and added to the staged table as
+a part; the latest row of a key counts, whatever the arrival order.  Unlike
 cursor-based loading, rows landing late with old times are not lost.
 
 Exactly-once effect: every write carries the name of its stream and
@@ -20,7 +19,6 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.operators.dedup import latest_per_key
-from ridestar.operators.incremental import guarded_upsert
 from ridestar.plans.loads import staged_name
 from ridestar.plans.staging import CLEANERS
 from ridestar.sources.schemas import KEYS, RAW_SCHEMAS
@@ -47,10 +45,7 @@ def step_name(checkpoint: str, batch_id: int) -> str:
 def upsert_micro_batch(store: TableStore, table: str, batch: DataFrame, step: str) -> None:
     """Apply one micro-batch of raw rows to the staged table."""
     key, version = KEYS[table]
-    name = staged_name(table)
-    staged = latest_per_key(CLEANERS[table](batch), key, version)
-    target = store.read(name, before=step)
-    store.write(name, guarded_upsert(target, staged, key, version), step=step)
+    store.append(staged_name(table), latest_per_key(CLEANERS[table](batch), key, version), key, version, step)
 
 
 def stage_stream(spark: SparkSession, raw_root: str, table: str, store: TableStore, checkpoint: str,
@@ -64,22 +59,30 @@ def stage_stream(spark: SparkSession, raw_root: str, table: str, store: TableSto
     return writer.start()
 
 
-def _run(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+def _run(spark: SparkSession, raw_root: str, table: str, store: TableStore | None, checkpoint: str | None) -> DataFrame:
     root = new_run_folder(spark, f"stream_{table}")
-    store = TableStore(spark, f"{root}/tables")
-    q = stage_stream(spark, raw_root, table, store, f"{root}/checkpoint")
+    store = store or TableStore(spark, f"{root}/tables")
+    q = stage_stream(spark, raw_root, table, store, checkpoint or f"{root}/checkpoint")
     q.awaitTermination()
     return store.read(staged_name(table))
 
 
-def run_stream_stage_trips(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Process all landed trip files through the staging stream and return the staged table."""
-    return _run(spark, raw_root, "trips")
+def run_stream_stage_trips(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+                           checkpoint: str | None = None) -> DataFrame:
+    """Process all landed trip files through the staging stream and return the staged table.
+
+    A given ``store`` and ``checkpoint`` are continued where the last run left them.
+    """
+    return _run(spark, raw_root, "trips", store, checkpoint)
 
 
-def run_stream_stage_payments(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _run(spark, raw_root, "payments")
+def run_stream_stage_payments(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    """The same for payments."""
+    return _run(spark, raw_root, "payments", store, checkpoint)
 
 
-def run_stream_stage_driver_events(spark: SparkSession, raw_root: str) -> DataFrame:
-    return _run(spark, raw_root, "driver_status_events")
+def run_stream_stage_driver_events(spark: SparkSession, raw_root: str, store: TableStore | None = None,
+                                   checkpoint: str | None = None) -> DataFrame:
+    """The same for driver status events."""
+    return _run(spark, raw_root, "driver_status_events", store, checkpoint)

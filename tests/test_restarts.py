@@ -23,11 +23,12 @@ class Stopped(Exception):
     pass
 
 
-def test_refresh_gives_the_same_fact_after_a_stop_at_any_write(spark, odd, tmp_path, monkeypatch):
+def test_refresh_gives_the_same_fact_after_a_stop_and_newly_landed_rows(spark, odd, tmp_path, monkeypatch):
     t, p, c = (read_raw(spark, odd, n) for n in ("trips", "payments", "cities"))
     cut = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    write = TableStore.write
-    for stop_at in (1, 3, 5):
+    put = TableStore._put
+    later = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    for stop_at in (0, 2, 4):
         store = TableStore(spark, str(tmp_path / str(stop_at)))
         pipeline.refresh_fct_trips(store, t.where(F.col("updated_at") < F.lit(cut)), p.where(F.col("created_at") < F.lit(cut)), c)
         done = []
@@ -36,15 +37,44 @@ def test_refresh_gives_the_same_fact_after_a_stop_at_any_write(spark, odd, tmp_p
             if len(done) == stop_at:
                 raise Stopped
             done.append(name)
-            return write(self, name, *args, **kwargs)
+            return put(self, name, *args, **kwargs)
 
-        monkeypatch.setattr(TableStore, "write", stopping)
+        monkeypatch.setattr(TableStore, "_put", stopping)
         with pytest.raises(Stopped):
-            pipeline.refresh_fct_trips(store, t, p, c)
-        monkeypatch.setattr(TableStore, "write", write)
+            pipeline.refresh_fct_trips(store, t.where(F.col("updated_at") < F.lit(later)), p, c)
+        monkeypatch.setattr(TableStore, "_put", put)
         assert_same_rows(pipeline.refresh_fct_trips(store, t, p, c), duck(odd), trips.FCT_TRIPS_SQL)
 
 
+def test_payments_that_land_before_any_trip_reach_the_fact_at_once(spark, odd, tmp_path):
+    t, p, c = (read_raw(spark, odd, n) for n in ("trips", "payments", "cities"))
+    store = TableStore(spark, str(tmp_path))
+    assert pipeline.refresh_fct_trips(store, t.limit(0), p, c) is None
+    assert_same_rows(pipeline.refresh_fct_trips(store, t, p, c), duck(odd), trips.FCT_TRIPS_SQL)
+    version = store.current_version("fct_trips")
+    pipeline.refresh_fct_trips(store, t, p, c)
+    assert store.current_version("fct_trips") == version
+
+
+def test_stopped_backfill_goes_on_with_the_next_month(spark, odd, tmp_path, monkeypatch):
+    store, raw, months = TableStore(spark, str(tmp_path)), read_raw(spark, odd, "trips"), []
+    load = loads.load_table
+
+    def counted(*args, step, **kwargs):
+        months.append(step)
+        if len(months) == 4:
+            raise Stopped
+        return load(*args, step=step, **kwargs)
+
+    monkeypatch.setattr(loads, "load_table", counted)
+    with pytest.raises(Stopped):
+        loads.backfill_by_month(spark, raw, store)
+    loads.backfill_by_month(spark, raw, store)
+    assert months[3] == months[4] and len(set(months)) == len(months) - 1
+    dated = raw.where("updated_at is not null and trip_id is not null").select("trip_id").distinct().count()
+    assert store.read("staged_trips").count() == dated
+
+
 def test_stream_continues_a_batch_loaded_table_and_resumes(spark, odd, tmp_path):
     store = TableStore(spark, str(tmp_path / "tables"))
     raw = read_raw(spark, odd, "trips")
