@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.plans.declared_checks import (
@@ -26,10 +26,14 @@ from ridestar.plans.declared_checks import (
     RAW_CHECKS,
     TRIP_STATUSES,
 )
+from ridestar.operators.history import scd2_merge
 from ridestar.plans.history import HISTORY_TABLE
-from ridestar.plans.models import RawModels, fact_models
+from ridestar.plans.models import RawModels
+from ridestar.plans.pipeline import build_star
+from ridestar.plans.staging import clean_drivers
 from ridestar.sources.raw import read_raw
 from ridestar.sources.schemas import KEYS
+from ridestar.sources.store import TableStore, new_run_folder
 
 CHECK_RESULT_SCHEMA = ("layer string, table_name string, check_type string, column_name string, "
                        "failures bigint, status string")
@@ -46,6 +50,39 @@ def _item(check_idx: int, fails: Column, value: Column | None = None) -> Column:
     return F.when(fails, F.struct(F.lit(check_idx).alias("i"), v.alias("v")))
 
 
+def _fails(kind: str, col: str, arg: object) -> Column:
+    """Whether a row fails a check; for ``unique``, whether its value counts at all."""
+    if kind in ("not_null", "unique"):
+        fails = F.col(col).isNull() if kind == "not_null" else F.col(col).isNotNull()
+        return fails & F.coalesce(F.expr(arg), F.lit(False)) if arg else fails
+    if kind == "accepted_values":
+        return F.col(col).isNotNull() & ~F.col(col).isin(list(arg))
+    if kind == "accepted_range":
+        return F.coalesce(~F.col(col).between(*arg), F.lit(False))
+    if kind == "rows":
+        return F.coalesce(F.expr(arg), F.lit(False))
+    raise ValueError(f"unknown check type {kind}")
+
+
+def write_checked(store: TableStore, layer: str, table: str, df: DataFrame, checks: list[tuple],
+                  known: dict[int, int]) -> DataFrame:
+    """Write a table and count, in the same pass, the rows that fail its declared checks.
+
+    Adds the failures to ``known`` by the place of the check in ``checks``.
+    What one row cannot tell stays open: repeated keys, missing parents, and how many
+    different values lie outside a list (unless there are none).
+    """
+    mine = [(i, kind, col, arg) for i, (lay, tab, kind, col, arg) in enumerate(checks)
+            if (lay, tab) == (layer, table) and kind not in ("unique", "relationships")]
+    if not mine:
+        return store.write(f"{layer}_{table}", df)
+    counted = Observation(f"{layer}_{table}")
+    out = store.write(f"{layer}_{table}", df.observe(
+        counted, *[F.count_if(_fails(kind, col, arg)).alias(str(i)) for i, kind, col, arg in mine]))
+    known.update({i: counted.get[str(i)] for i, kind, _, _ in mine if kind != "accepted_values" or not counted.get[str(i)]})
+    return out
+
+
 def table_check_failures(df: DataFrame, checks: list[tuple[int, str, str, object]]) -> DataFrame:
     """Failure counts of row-level checks on one table, in one scan.
 
@@ -53,30 +90,9 @@ def table_check_failures(df: DataFrame, checks: list[tuple[int, str, str, object
     ``unique``, ``accepted_values``, ``accepted_range`` and ``rows``.
     Returns (id, failures) for checks with at least one failure.
     """
-    items = []
-    kinds = {}
-    for idx, kind, col, arg in checks:
-        kinds[idx] = kind
-        if kind == "not_null":
-            fails = F.col(col).isNull()
-            if arg:
-                fails = fails & F.coalesce(F.expr(arg), F.lit(False))
-            items.append(_item(idx, fails))
-        elif kind == "unique":
-            fails = F.col(col).isNotNull()
-            if arg:
-                fails = fails & F.coalesce(F.expr(arg), F.lit(False))
-            items.append(_item(idx, fails, F.col(col)))
-        elif kind == "accepted_values":
-            c = F.col(col)
-            items.append(_item(idx, c.isNotNull() & ~c.isin(list(arg)), c))
-        elif kind == "accepted_range":
-            low, high = arg
-            items.append(_item(idx, F.coalesce(~F.col(col).between(low, high), F.lit(False))))
-        elif kind == "rows":
-            items.append(_item(idx, F.coalesce(F.expr(arg), F.lit(False))))
-        else:
-            raise ValueError(f"unknown check type {kind}")
+    kinds = {idx: kind for idx, kind, _, _ in checks}
+    items = [_item(idx, _fails(kind, col, arg), F.col(col) if kind in ("unique", "accepted_values") else None)
+             for idx, kind, col, arg in checks]
     if not items:
         return df.sparkSession.createDataFrame([], "i int, failures bigint")
     exploded = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias(_ITEM))
@@ -100,12 +116,18 @@ def orphan_values(child: DataFrame, child_col: str, parent: DataFrame, parent_co
 
 
 def run_checks(spark: SparkSession, tables: dict[tuple[str, str], DataFrame],
-               checks: list[tuple] = ALL_CHECKS) -> DataFrame:
-    """Run declared checks against ``tables`` keyed by (layer, table); one row per check."""
+               checks: list[tuple] = ALL_CHECKS, known: dict[int, int] | None = None) -> DataFrame:
+    """Run declared checks against ``tables`` keyed by (layer, table); one row per check.
+
+    ``known`` holds failures that were counted before (see :func:`write_checked`), by the place of the check.
+    """
+    known = known or {}
     declared = [(i, *c) for i, c in enumerate(checks)]
     by_table = defaultdict(list)
     rel_parts = []
     for i, layer, table, kind, col, arg in declared:
+        if i in known:
+            continue
         if kind == "relationships":
             parent_table, parent_col = arg
             orphans = orphan_values(tables[(layer, table)], col, tables[(layer, parent_table)], parent_col)
@@ -114,8 +136,8 @@ def run_checks(spark: SparkSession, tables: dict[tuple[str, str], DataFrame],
         else:
             by_table[(layer, table)].append((i, kind, col, arg))
     parts = [table_check_failures(tables[t], cs) for t, cs in by_table.items()] + rel_parts
-    failures = parts[0]
-    for p in parts[1:]:
+    failures = spark.createDataFrame(list(known.items()), "i int, failures bigint")
+    for p in parts:
         failures = failures.unionByName(p)
     listing = spark.createDataFrame(
         [(i, layer, table, kind, col) for i, layer, table, kind, col, _ in declared],
@@ -295,19 +317,19 @@ def completed_without_duration(enriched: DataFrame) -> DataFrame:
 
 
 def run_test_negative_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
-    return negative_revenue(fact_models(spark, raw_root).fct_trips)
+    return negative_revenue(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_test_non_positive_duration(spark: SparkSession, raw_root: str) -> DataFrame:
-    return non_positive_duration(fact_models(spark, raw_root).fct_trips)
+    return non_positive_duration(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_test_unpaid_completed_trips(spark: SparkSession, raw_root: str) -> DataFrame:
-    return unpaid_completed_trips(fact_models(spark, raw_root).fct_trips)
+    return unpaid_completed_trips(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_completed_trips_without_successful_payment(spark: SparkSession, raw_root: str) -> DataFrame:
-    return unpaid_completed_trips(fact_models(spark, raw_root).fct_trips, include_missing=True)
+    return unpaid_completed_trips(RawModels(spark, raw_root).unflagged_trips, include_missing=True)
 
 
 def run_check_completed_trip_duration(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -315,29 +337,21 @@ def run_check_completed_trip_duration(spark: SparkSession, raw_root: str) -> Dat
 
 
 def run_declared_tests(spark: SparkSession, raw_root: str, as_of=None) -> DataFrame:
-    """All declared checks across raw, staged, intermediate, mart and history tables."""
-    from ridestar.plans import trips as trip_models
-    from ridestar.plans.history import build_history
-
-    m = fact_models(spark, raw_root, as_of)
-    tables = {("raw", t): m.raw(t) for t in RAW_TABLES}
-    tables.update({
-        ("staged", "trips"): m.staged_trips, ("staged", "drivers"): m.staged_drivers,
-        ("staged", "riders"): m.staged_riders, ("staged", "payments"): m.staged_payments,
-        ("staged", "driver_status_events"): m.staged_events, ("staged", "cities"): m.staged_cities,
-        ("intermediate", "trips_enriched"): m.enriched,
-        ("intermediate", "surge_thresholds"): m.thresholds_exact,
-        ("intermediate", "trips_flagged"): trip_models.flag_trips(m.enriched, m.staged_payments,
-                                                                  m.thresholds_exact),
-        ("intermediate", "trips_revenue"): trip_models.trips_revenue(m.enriched, m.staged_payments),
-        ("intermediate", "driver_trip_summary"): m.driver_summary,
-        ("intermediate", "driver_activity"): m.driver_activity,
-        ("intermediate", "rider_lifetime_value"): m.rider_ltv,
-        ("mart", "fct_trips"): m.fct_trips, ("mart", "dim_cities"): m.dim_cities,
-        ("mart", "dim_riders"): m.dim_riders, ("mart", "dim_drivers"): m.dim_drivers,
-    })
-    tables[("history", HISTORY_TABLE)] = build_history(spark, raw_root)
-    return run_checks(spark, tables, ALL_CHECKS)
+    """All declared checks across raw, staged, intermediate, mart and history tables.
+
+    Every table is built once, from the stored tables before it, and checked while it is written.
+    """
+    store = TableStore(spark, new_run_folder(spark, "declared_tests"))
+    known: dict[int, int] = {}
+
+    def put(layer: str, table: str, df: DataFrame) -> DataFrame:
+        return write_checked(store, layer, table, df, ALL_CHECKS, known)
+
+    tables = build_star(spark, raw_root, put, as_of)
+    tables |= {("raw", t): read_raw(spark, raw_root, t) for t in RAW_TABLES}
+    history = scd2_merge(None, clean_drivers(read_raw(spark, raw_root, "drivers")), "driver_id", "updated_at")
+    tables["history", HISTORY_TABLE] = put("history", HISTORY_TABLE, history)
+    return run_checks(spark, tables, ALL_CHECKS, known)
 
 
 # -- the same results in DuckDB SQL (bodies over a ``fct`` or ``enriched`` view) ----------------

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators.history import as_of, point_in_time_join, scd2_merge
@@ -21,15 +21,31 @@ from ridestar.sources.raw import read_raw
 from ridestar.sources.store import TableStore, new_run_folder
 
 HISTORY_TABLE = "drivers_history"
+HISTORY_REPORT = "drivers_history_report"
 DRIVER_STATUSES_IN_HISTORY = ["active", "suspended", "inactive", "pending"]
 
+#: Rules that single versions have to keep; NULL passes.
+VERSION_RULES = {
+    "rating_out_of_range": "rating not between 0 and 5",
+    "unknown_status": "driver_status not in ({})".format(", ".join(f"'{x}'" for x in DRIVER_STATUSES_IN_HISTORY)),
+}
+
 
 def snapshot_drivers(store: TableStore, staged_or_versions: DataFrame) -> DataFrame:
-    """Merge driver versions into the stored history and write the new history version."""
-    history = store.read(HISTORY_TABLE)
-    merged = scd2_merge(history, staged_or_versions, "driver_id", "updated_at")
-    out = store.write(HISTORY_TABLE, merged)
-    validate_history(out)
+    """Merge driver versions into the stored history and report the rules that they break.
+
+    A history with two open versions of a driver never becomes current.  Bad
+    ratings and statuses are kept, as they were reported; every run adds one row per
+    rule to the stored report: (run, history_version, rule, failures).
+    """
+    merged = scd2_merge(store.read(HISTORY_TABLE), staged_or_versions, "driver_id", "updated_at")
+    counted = Observation("history")
+    broken = [F.count_if(F.expr(rule)).alias(name) for name, rule in VERSION_RULES.items()]
+    out = store.write(HISTORY_TABLE, merged.observe(counted, *broken), check=validate_history)
+    version = store.current_version(HISTORY_TABLE)
+    report = [(f"{version}:{name}", version, name, counted.get[name]) for name in VERSION_RULES]
+    store.append(HISTORY_REPORT, store.spark.createDataFrame(
+        report, "run string, history_version bigint, rule string, failures bigint"), "run")
     return out
 
 
@@ -58,13 +74,13 @@ def build_history(spark: SparkSession, raw_root: str, store: TableStore | None =
     return snapshot_drivers(store, clean_drivers(read_raw(spark, raw_root, "drivers")))
 
 
-def run_snapshot_driver_history(spark: SparkSession, raw_root: str) -> DataFrame:
+def run_snapshot_driver_history(spark: SparkSession, raw_root: str, store: TableStore | None = None) -> DataFrame:
     """The driver history built from all driver versions, then merged with the current staged drivers.
 
     The second merge is the regular snapshot run; on unchanged input it
     changes nothing, which the stored result demonstrates.
     """
-    store = TableStore(spark, new_run_folder(spark, "drivers_history"))
+    store = store or TableStore(spark, new_run_folder(spark, "drivers_history"))
     build_history(spark, raw_root, store)
     return snapshot_drivers(store, stage_drivers(read_raw(spark, raw_root, "drivers")))
 

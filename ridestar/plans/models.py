@@ -83,6 +83,10 @@ class RawModels:
     def fct_trips(self) -> DataFrame:
         return trips.fct_trips(self.enriched, self.staged_payments, self.thresholds_exact)
 
+    @cached_property
+    def unflagged_trips(self) -> DataFrame:
+        return trips.fct_trips_without_flags(self.enriched, self.staged_payments)
+
     @cached_property
     def sessions(self) -> DataFrame:
         return drivers.online_sessions(self.staged_events)
@@ -174,19 +178,19 @@ def run_driver_city_performance(spark: SparkSession, raw_root: str) -> DataFrame
 # -- reports ------------------------------------------------------------------
 
 def run_daily_city_revenue(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.daily_city_revenue(fact_models(spark, raw_root).fct_trips)
+    return reports.daily_city_revenue(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_revenue_split(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.revenue_split(fact_models(spark, raw_root).fct_trips)
+    return reports.revenue_split(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_payment_failure_rate(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.payment_failure_rate(fact_models(spark, raw_root).fct_trips)
+    return reports.payment_failure_rate(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_surge_impact(spark: SparkSession, raw_root: str) -> DataFrame:
-    return reports.surge_impact(fact_models(spark, raw_root).fct_trips)
+    return reports.surge_impact(RawModels(spark, raw_root).unflagged_trips)
 
 
 def run_fraud_monitor(spark: SparkSession, raw_root: str) -> DataFrame:

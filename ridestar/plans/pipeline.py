@@ -13,8 +13,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 import zlib
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridestar.operators.dedup import latest_per_key
@@ -24,7 +25,7 @@ from ridestar.plans import drivers, marts, riders, staging, trips
 from ridestar.plans.loads import staged_name
 from ridestar.sources.raw import read_raw
 from ridestar.sources.schemas import KEYS, PAYMENTS
-from ridestar.sources.store import TableStore, shared_work_root
+from ridestar.sources.store import TableStore, new_run_folder, shared_work_root
 
 
 def validate_key(df: DataFrame, key: str, table: str) -> None:
@@ -78,9 +79,43 @@ STAR_TABLES = [
     "driver_activity", "rider_lifetime_value", "fct_trips", "dim_drivers", "dim_riders", "dim_cities",
 ]
 
+STAGES = {
+    "trips": staging.stage_trips, "payments": staging.stage_payments, "riders": staging.stage_riders,
+    "driver_status_events": staging.stage_driver_status_events, "drivers": staging.stage_drivers, "cities": staging.stage_cities,
+}
+
 MART_KEYS = {"fct_trips": "trip_id", "dim_drivers": "driver_id", "dim_riders": "rider_id", "dim_cities": "city_id"}
 
 
+def build_star(spark: SparkSession, raw_root: str, put: Callable[[str, str, DataFrame], DataFrame],
+               as_of: dt.date | str | None = None) -> dict[tuple[str, str], DataFrame]:
+    """All tables by (layer, table), in dependency order, each made from what ``put`` returned for those before it.
+
+    ``put(layer, table, df)`` stores a table and returns it read back.
+    """
+    made: dict[tuple[str, str], DataFrame] = {}
+
+    def keep(layer: str, table: str, df: DataFrame) -> DataFrame:
+        made[layer, table] = put(layer, table, df)
+        return made[layer, table]
+
+    staged = {t: keep("staged", t, clean(read_raw(spark, raw_root, t))) for t, clean in STAGES.items()}
+    enriched = keep("intermediate", "trips_enriched", trips.enrich_trips(staged["trips"], staged["cities"]))
+    thresholds = keep("intermediate", "surge_thresholds", trips.surge_thresholds(staged["trips"], exact=True))
+    # Trips and payments are joined once; three tables are column choices of the result.
+    priced = put("work", "priced_trips", trips.priced_trips(enriched, staged["payments"], thresholds))
+    keep("intermediate", "trips_flagged", trips.flagged_columns(priced))
+    keep("intermediate", "trips_revenue", trips.revenue_columns(priced))
+    summary = keep("intermediate", "driver_trip_summary", drivers.driver_trip_summary(enriched, as_of))
+    activity = keep("intermediate", "driver_activity", drivers.driver_activity(drivers.online_sessions(staged["driver_status_events"])))
+    value = keep("intermediate", "rider_lifetime_value", riders.rider_lifetime_value(enriched, staged["riders"], as_of))
+    keep("mart", "fct_trips", trips.fact_columns(priced))
+    keep("mart", "dim_drivers", marts.dim_drivers(staged["drivers"], summary, activity))
+    keep("mart", "dim_riders", marts.dim_riders(value))
+    keep("mart", "dim_cities", marts.dim_cities(staged["cities"]))
+    return made
+
+
 def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
                  as_of: dt.date | str | None = None) -> DataFrame:
     """Rebuild and write all fifteen tables; return (table_name, row_count) per table.
@@ -90,36 +125,23 @@ def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
     after a stop writes every table again as a new version and ends with the
     same contents.  A mart becomes current only after its key has been checked.
     """
-    raw = {t: read_raw(spark, raw_root, t) for t in
-           ["trips", "payments", "riders", "driver_status_events", "drivers", "cities"]}
-    w = {}
-    w["staged_trips"] = store.write("staged_trips", staging.stage_trips(raw["trips"]))
-    w["staged_payments"] = store.write("staged_payments", staging.stage_payments(raw["payments"]))
-    w["staged_riders"] = store.write("staged_riders", staging.stage_riders(raw["riders"]))
-    w["staged_driver_status_events"] = store.write(
-        "staged_driver_status_events", staging.stage_driver_status_events(raw["driver_status_events"]))
-    staged_drivers = staging.stage_drivers(raw["drivers"])
-    staged_cities = staging.stage_cities(raw["cities"])
-
-    w["trips_enriched"] = store.write("trips_enriched", trips.enrich_trips(w["staged_trips"], staged_cities))
-    w["surge_thresholds"] = store.write("surge_thresholds", trips.surge_thresholds(w["staged_trips"], exact=True))
-    w["trips_flagged"] = store.write("trips_flagged", trips.flag_trips(
-        w["trips_enriched"], w["staged_payments"], w["surge_thresholds"]))
-    w["trips_revenue"] = store.write("trips_revenue", trips.trips_revenue(w["trips_enriched"], w["staged_payments"]))
-    w["driver_trip_summary"] = store.write("driver_trip_summary",
-                                           drivers.driver_trip_summary(w["trips_enriched"], as_of))
-    sessions = drivers.online_sessions(w["staged_driver_status_events"])
-    w["driver_activity"] = store.write("driver_activity", drivers.driver_activity(sessions))
-    w["rider_lifetime_value"] = store.write(
-        "rider_lifetime_value", riders.rider_lifetime_value(w["trips_enriched"], w["staged_riders"], as_of))
-    w["fct_trips"] = write_mart(store, "fct_trips", trips.fct_trips(
-        w["trips_enriched"], w["staged_payments"], w["surge_thresholds"]))
-    w["dim_drivers"] = write_mart(store, "dim_drivers", marts.dim_drivers(
-        staged_drivers, w["driver_trip_summary"], w["driver_activity"]))
-    w["dim_riders"] = write_mart(store, "dim_riders", marts.dim_riders(w["rider_lifetime_value"]))
-    w["dim_cities"] = write_mart(store, "dim_cities", marts.dim_cities(staged_cities))
-    counts = [(name, w[name].count()) for name in STAR_TABLES]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    rows = {}
+
+    def put(layer: str, table: str, df: DataFrame) -> DataFrame:
+        name = staged_name(table) if layer == "staged" else table
+        if layer == "work":
+            return work.write(table, df)
+        if name not in STAR_TABLES:
+            return df
+        counted = Observation(name)
+        df = df.observe(counted, F.count(F.lit(1)).alias("n"))
+        out = write_mart(store, name, df) if layer == "mart" else store.write(name, df)
+        rows[name] = counted.get["n"]
+        return out
+
+    work = TableStore(spark, new_run_folder(spark, "full_refresh"))
+    build_star(spark, raw_root, put, as_of)
+    return spark.createDataFrame([(name, rows[name]) for name in STAR_TABLES], "table_name string, row_count bigint")
 
 
 def run_full_refresh_star_schema(spark: SparkSession, raw_root: str, as_of=None, store: TableStore | None = None) -> DataFrame:

@@ -76,7 +76,8 @@ def surge_impact(fct: DataFrame) -> DataFrame:
     return fct.where(F.col("trip_status") == "completed").groupBy("is_surge").agg(
         F.count(F.lit(1)).alias("total_trips"),
         round_half_up(F.avg("surge_multiplier"), 2).alias("avg_surge_multiplier"),
-        round_half_up(F.sum("surge_revenue_impact"), 2).alias("total_surge_revenue"),
+        # Each trip's amount has two decimals: as decimals they add up exactly.
+        F.sum(F.col("surge_revenue_impact").cast("decimal(28,2)")).cast("double").alias("total_surge_revenue"),
         round_half_up(F.avg("surge_revenue_impact"), 2).alias("avg_surge_per_trip"),
     )
 

@@ -200,6 +200,12 @@ def _revenue_columns() -> list:
         "is_revenue_realised", "surge_revenue_impact", "base_fare",
     ]
 
+FLAG_COLUMNS = [
+    "is_extreme_surge", "is_completed_with_failed_payment", "has_duplicate_payment", "is_suspicious_duration",
+    "is_zero_fare_completed", "fraud_signal_score", "risk_tier",
+]
+
+
 def _fact_columns() -> list:
     return [
         "trip_id", "rider_id", "driver_id", "city_id", utc_date("requested_at").alias("trip_date"),
@@ -207,33 +213,52 @@ def _fact_columns() -> list:
         "requested_at", "pickup_at", "dropoff_at", "trip_duration_minutes", "estimated_fare", "actual_fare",
         "base_fare", "surge_revenue_impact", "gross_revenue", "net_revenue", "payment_fee", "revenue_type",
         "payment_status", "payment_provider", "payment_availability", "is_revenue_realised", "currency",
-        "is_extreme_surge", "is_completed_with_failed_payment", "has_duplicate_payment",
-        "is_suspicious_duration", "is_zero_fare_completed", "fraud_signal_score", "risk_tier",
-        "created_at", "updated_at",
+        *FLAG_COLUMNS, "created_at", "updated_at",
     ]
 
 
+def priced_trips(enriched: DataFrame, staged_payments: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Enriched trips with all payment, revenue and fraud columns, from one join of trips and payments.
+
+    The flagged trips, the trip revenue and the trip fact are column choices of
+    this table: store it where more than one of them is needed.
+    """
+    joined = join_payments(enriched, collapse_payments(staged_payments))
+    return add_flag_columns(add_revenue_columns(joined), thresholds)
+
+
+def flagged_columns(priced: DataFrame) -> DataFrame:
+    return priced.select(*FLAGGED_COLUMNS)
+
+
+def revenue_columns(priced: DataFrame) -> DataFrame:
+    return priced.select(*_revenue_columns())
+
+
+def fact_columns(priced: DataFrame) -> DataFrame:
+    return priced.select(*_fact_columns())
+
+
 def flag_trips(enriched: DataFrame, staged_payments: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Per trip: five rule-based fraud signals, their count and a risk tier."""
     joined = join_payments(enriched, collapse_payments(staged_payments))
-    return add_flag_columns(joined, thresholds).select(*FLAGGED_COLUMNS)
+    return flagged_columns(add_flag_columns(joined, thresholds))
 
 
 def trips_revenue(enriched: DataFrame, staged_payments: DataFrame) -> DataFrame:
     """Per trip: gross, fee, net and realised revenue from the fare and the collapsed payments."""
-    joined = join_payments(enriched, collapse_payments(staged_payments))
-    return add_revenue_columns(joined).select(*_revenue_columns())
+    return revenue_columns(add_revenue_columns(join_payments(enriched, collapse_payments(staged_payments))))
 
 
 def fct_trips(enriched: DataFrame, staged_payments: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """The trip fact: one row per staged trip with times, fares, revenue and fraud signals.
+    """The trip fact: one row per staged trip with times, fares, revenue and fraud signals."""
+    return fact_columns(priced_trips(enriched, staged_payments, thresholds))
 
-    Built in one pass: one payment collapse, one trip/payment join, then
-    column steps for revenue and flags (valid because ``trip_id`` is unique
-    in both inputs).
-    """
-    joined = join_payments(enriched, collapse_payments(staged_payments))
-    return add_flag_columns(add_revenue_columns(joined), thresholds).select(*_fact_columns())
+
+def fct_trips_without_flags(enriched: DataFrame, staged_payments: DataFrame) -> DataFrame:
+    """The trip fact without its fraud columns, which alone need statistics over all trips."""
+    joined = add_revenue_columns(join_payments(enriched, collapse_payments(staged_payments)))
+    return joined.select(*[c for c in _fact_columns() if not (isinstance(c, str) and c in FLAG_COLUMNS)])
 
 
 # -- the same results in DuckDB SQL (used by tests) --------------------------
