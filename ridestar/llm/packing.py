@@ -20,9 +20,12 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
@@ -35,10 +38,12 @@ END_ID = 1
 WINDOW = 2048
 CLASSES = 64
 DEPTH = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_500_000
+CHUNK_BYTES = 4_000_000
 _STEP = WINDOW // CLASSES
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
 #: Ids of the line of free rooms that one task matches with documents.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 19
 
 
 # -- patterns ------------------------------------------------------------------------------------
@@ -100,34 +105,48 @@ def choose_patterns(documents: np.ndarray, ids: int) -> list[tuple[tuple[int, ..
 
 
 # -- token ids -----------------------------------------------------------------------------------
+_BLANK, _LETTER, _MARK, _OTHER = range(4)
+
+
+@lru_cache(maxsize=1)
+def _byte_kinds() -> np.ndarray:
+    """Kind of every byte.  Apostrophes may join letters, and bars belong to names of special ids."""
+    kinds = np.full(256, _OTHER, np.uint8)
+    for b in range(128):
+        c = chr(b)
+        kinds[b] = _BLANK if c in " \t\n\v\f\r" else _LETTER if c.isalpha() else _MARK if c in _MARKS else _OTHER
+    return kinds
+
+
 class ByteEncoder:
     """Encodes texts by encoding each distinct word, with the blanks before it, once.
 
-    The vocabulary never joins a visible character with a space after it, so a
-    text may be cut there.  Words seen before are kept, ``CACHED_WORDS`` at most.
+    The vocabulary splits a text before it joins characters, so the text may be
+    cut at such splits.  Words seen before are kept, ``CACHED_WORDS`` at most.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.lengths, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.words = pa.array([], pa.string())
+        self.lengths, self.pool = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     @staticmethod
     def _cuts(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        """Where words begin: at the start of a text and at spaces after a character that is surely visible."""
-        before = data[:-1]
-        wide = np.zeros(len(data), bool)
-        wide[3:] = (data[:-3] >= 0xE1) & (data[:-3] <= 0xE3)
-        narrow = np.zeros(len(data), bool)
-        narrow[2:] = (data[:-2] == 0xC2)
+        """Where the vocabulary's own split certainly has an edge.
+
+        That is at the start of a text, between a visible character and a blank,
+        between a letter and a mark, and after a line end between two visible ones.
+        """
+        kind = _byte_kinds()[data]
+        seen = kind != _BLANK
+        # Some characters of these first bytes are blanks of two or three bytes.
+        seen[2:] &= data[:-2] != 0xC2
+        seen[3:] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
         begins = np.zeros(len(data), bool)
-        begins[1:] = (data[1:] == 0x20) & (before > 0x20)
-        begins &= ~wide & ~narrow
+        begins[1:] = (seen[:-1] & (kind[1:] == _BLANK)) | ((kind[:-1] == _LETTER) & (kind[1:] == _MARK))
+        begins[2:] |= seen[:-2] & (data[1:-1] == 0x0A) & ((kind[2:] == _LETTER) | (kind[2:] == _MARK))
         begins[edges[:-1][edges[:-1] < len(data)]] = True
         return np.flatnonzero(begins)
 
@@ -138,22 +157,21 @@ class ByteEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         cuts = self._cuts(data, edges)
         offsets = np.append(cuts, len(data)).astype(np.int32)
-        words = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > CACHED_WORDS:
-            self._forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            made = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.lengths), len(self.lengths) + len(new)), strict=True))
-            self.lengths = np.append(self.lengths, [len(m) for m in made])
-            self.pool = np.append(self.pool, np.array([i for m in made for i in m], np.uint32))
-        begins = np.cumsum(self.lengths) - self.lengths
-        place = np.array([self.known[w] for w in distinct])[coded.indices.to_numpy(zero_copy_only=False)]
-        n = self.lengths[place]
+        coded = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.words)
+        new = coded.dictionary.filter(place.is_null())
+        place = pc.fill_null(place, -1).to_numpy(zero_copy_only=False).copy()
+        place[place < 0] = len(self.words) + np.arange(len(new))
+        made = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        lengths = np.append(self.lengths, np.array([len(m) for m in made], np.int32))
+        pool = np.append(self.pool, np.fromiter(chain.from_iterable(made), np.uint32))
+        if len(lengths) <= CACHED_WORDS:
+            self.words, self.lengths, self.pool = pa.concat_arrays([self.words, new]), lengths, pool
+        begins = np.cumsum(lengths, dtype=np.int64) - lengths
+        place = place[coded.indices.to_numpy(zero_copy_only=False)]
+        n = lengths[place].astype(np.int64)
         upto = np.append(0, np.cumsum(n))
-        ids = self.pool[np.arange(upto[-1]) + np.repeat(begins[place] - upto[:-1], n)]
+        ids = pool[np.arange(upto[-1]) + np.repeat(begins[place] - upto[:-1], n)]
         return ids, np.diff(upto[np.searchsorted(cuts, edges)])
 
 
@@ -178,7 +196,7 @@ def encoded(docs: DataFrame, vocabulary_file: str, end_id: int = END_ID) -> Data
         encoder, row, part = _encoder(vocabulary.value), 0, TaskContext.get().partitionId()
         for batch in batches:
             at = 0
-            for texts in chunks(batch.column(1)):
+            for texts in chunks(batch.column(1), CHUNK_BYTES):
                 ids, n = encoder.encode(texts)
                 data = np.insert(ids, np.cumsum(n), end_id).astype("<u4")
                 offsets = np.append(0, np.cumsum(n + 1) * 4).astype(np.int32)
@@ -287,7 +305,7 @@ def packed_pieces(docs: DataFrame, vocabulary_file: str | None = None) -> DataFr
     empty texts are an end id alone; repeated rows are documents of their own.
     """
     scratch = Scratch(docs.sparkSession, "packing")
-    texts = scratch.keep(encoded(docs, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), "ids")
+    texts = scratch.keep(encoded(docs, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)), "ids", "zstd")
     pieces = placed(texts.select("part", "row", "n"), scratch)
     # A document's ids travel once, however many pieces it has.
     lists = pieces.groupBy("part", "row").agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))

@@ -23,13 +23,13 @@ class Scratch:
         self.root = new_run_folder(spark, job)
         self._written: dict[str, str] = {}
 
-    def keep(self, df: DataFrame, name: str) -> DataFrame:
+    def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it read back from the shared folder."""
         path = f"{self.root}/{name}-{len(self._written)}"
         before = self.spark.conf.get(REMOVE_SHUFFLES, "false")
         self.spark.conf.set(REMOVE_SHUFFLES, "true")
         try:
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", compression).parquet(path)
         finally:
             self.spark.conf.set(REMOVE_SHUFFLES, before)
         self._written[path] = name

@@ -47,14 +47,14 @@ def _powers_upto(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of ``texts`` of some million bytes; nulls become empty."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Slices of ``texts`` of about ``size`` bytes, single longer texts included; nulls become empty."""
     texts = pc.fill_null(texts, "")
     at = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     first = 0
     while first < len(texts):
         done = int(at[first - 1]) if first else 0
-        last = max(first + 1, int(np.searchsorted(at, done + CHUNK_BYTES, side="right")))
+        last = max(first + 1, int(np.searchsorted(at, done + size, side="right")))
         yield texts.slice(first, last - first)
         first = last
 
