@@ -347,9 +347,9 @@ def run_declared_tests(spark: SparkSession, raw_root: str, as_of=None) -> DataFr
     def put(layer: str, table: str, df: DataFrame) -> DataFrame:
         return write_checked(store, layer, table, df, ALL_CHECKS, known)
 
-    tables = build_star(spark, raw_root, put, as_of)
-    tables |= {("raw", t): read_raw(spark, raw_root, t) for t in RAW_TABLES}
-    history = scd2_merge(None, clean_drivers(read_raw(spark, raw_root, "drivers")), "driver_id", "updated_at")
+    raw = {t: read_raw(spark, raw_root, t) for t in RAW_TABLES}
+    tables = build_star(raw, put, as_of) | {("raw", t): df for t, df in raw.items()}
+    history = scd2_merge(None, clean_drivers(raw["drivers"]), "driver_id", "updated_at")
     tables["history", HISTORY_TABLE] = put("history", HISTORY_TABLE, history)
     return run_checks(spark, tables, ALL_CHECKS, known)
 

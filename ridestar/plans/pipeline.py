@@ -87,9 +87,9 @@ STAGES = {
 MART_KEYS = {"fct_trips": "trip_id", "dim_drivers": "driver_id", "dim_riders": "rider_id", "dim_cities": "city_id"}
 
 
-def build_star(spark: SparkSession, raw_root: str, put: Callable[[str, str, DataFrame], DataFrame],
+def build_star(raw: dict[str, DataFrame], put: Callable[[str, str, DataFrame], DataFrame],
                as_of: dt.date | str | None = None) -> dict[tuple[str, str], DataFrame]:
-    """All tables by (layer, table), in dependency order, each made from what ``put`` returned for those before it.
+    """All tables from the six raw ones, by (layer, table), in dependency order, each made from what ``put`` returned for those before it.
 
     ``put(layer, table, df)`` stores a table and returns it read back.
     """
@@ -99,7 +99,7 @@ def build_star(spark: SparkSession, raw_root: str, put: Callable[[str, str, Data
         made[layer, table] = put(layer, table, df)
         return made[layer, table]
 
-    staged = {t: keep("staged", t, clean(read_raw(spark, raw_root, t))) for t, clean in STAGES.items()}
+    staged = {t: keep("staged", t, clean(raw[t])) for t, clean in STAGES.items()}
     enriched = keep("intermediate", "trips_enriched", trips.enrich_trips(staged["trips"], staged["cities"]))
     thresholds = keep("intermediate", "surge_thresholds", trips.surge_thresholds(staged["trips"], exact=True))
     # Trips and payments are joined once; three tables are column choices of the result.
@@ -116,14 +116,15 @@ def build_star(spark: SparkSession, raw_root: str, put: Callable[[str, str, Data
     return made
 
 
-def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
-                 as_of: dt.date | str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, raw_root: str, store: TableStore, as_of: dt.date | str | None = None,
+                 raw: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild and write all fifteen tables; return (table_name, row_count) per table.
 
     Staged drivers and cities are small and recomputed from raw on read.
     Thresholds use exact percentiles so flags are reproducible.  Rerunning
     after a stop writes every table again as a new version and ends with the
     same contents.  A mart becomes current only after its key has been checked.
+    ``raw`` gives the raw tables where they are not those under ``raw_root``.
     """
     rows = {}
 
@@ -140,7 +141,7 @@ def full_refresh(spark: SparkSession, raw_root: str, store: TableStore,
         return out
 
     work = TableStore(spark, new_run_folder(spark, "full_refresh"))
-    build_star(spark, raw_root, put, as_of)
+    build_star(raw or {t: read_raw(spark, raw_root, t) for t in STAGES}, put, as_of)
     return spark.createDataFrame([(name, rows[name]) for name in STAR_TABLES], "table_name string, row_count bigint")
 
 
@@ -168,7 +169,7 @@ def _touched(rows: DataFrame | None, by: DataFrame, key: str) -> DataFrame:
     return keys.limit(0) if rows is None else rows.join(keys, key, "left_semi")
 
 
-def _current_counts(store: TableStore, added: DataFrame | None, seen: int, last: str | None, step: str) -> DataFrame:
+def current_counts(store: TableStore, added: DataFrame | None, seen: int, last: str | None, step: str) -> DataFrame:
     """Trips of each surge multiplier: those of the step ``last``, changed by the trips added since version ``seen``."""
     name = staged_name("trips")
     counts = store.written_by(COUNTS, last)
@@ -216,7 +217,7 @@ def update_fact(store: TableStore, raw_cities: DataFrame) -> DataFrame | None:
         added_payments = store.added_since(names[1], seen[1])
     added_trips = store.added_since(names[0], seen[0])
 
-    counts = _current_counts(store, added_trips, seen[0], last, step)
+    counts = current_counts(store, added_trips, seen[0], last, step)
     thresholds = store.write(THRESHOLDS, trips.thresholds_from_counts(counts), step=step)
     before = store.written_by(THRESHOLDS, last)
     moved = before is None or before.first()["p99_surge"] != thresholds.first()["p99_surge"]
@@ -244,7 +245,7 @@ def apply_trip_changes(store: TableStore, trips_batch: DataFrame, payments_batch
     return update_fact(store, raw_cities)
 
 
-def _new_rows(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
+def new_rows(store: TableStore, table: str, raw: DataFrame) -> DataFrame:
     """Raw rows above the staged table's high-water mark, and rows without a time whose key is not stored yet."""
     key, cursor = KEYS[table]
     stored = store.read_all(staged_name(table), cursor)
@@ -263,7 +264,7 @@ def refresh_fct_trips(store: TableStore, raw_trips: DataFrame, raw_payments: Dat
     A run may stop anywhere: the next one loads what is still missing and
     updates the fact by everything added since it was last written.
     """
-    return apply_trip_changes(store, _new_rows(store, "trips", raw_trips), _new_rows(store, "payments", raw_payments), raw_cities)
+    return apply_trip_changes(store, new_rows(store, "trips", raw_trips), new_rows(store, "payments", raw_payments), raw_cities)
 
 
 def run_refresh_fct_trips(spark: SparkSession, raw_root: str, store: TableStore) -> DataFrame:
