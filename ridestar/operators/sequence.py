@@ -62,3 +62,18 @@ def with_next_time(
         .select(*[last[c] for c in last.columns], nexts[_NEXT_FIRST].alias(out))
     )
     return inner.unionByName(last).drop(_BUCKET).unionByName(untimed)
+
+
+def with_running_sums(df: DataFrame, key: str, ts: str, sums: dict[str, str], bucket_seconds: int = 86400) -> DataFrame:
+    """Add, for every ``name: column`` of ``sums``, the sum of ``column`` over the key's rows up to and including ``ts``.
+
+    ``df`` holds one row per key and time, neither of them NULL.  As above, rows are
+    ordered within time buckets, and one row per bucket carries the sums across them.
+    """
+    rows = df.withColumn(_BUCKET, F.floor(F.unix_seconds(F.col(ts)) / bucket_seconds).cast("bigint"))
+    buckets = rows.groupBy(key, _BUCKET).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    earlier = Window.partitionBy(key).orderBy(_BUCKET)
+    buckets = buckets.select(key, _BUCKET, *[(F.sum(name).over(earlier) - F.col(name)).alias(f"__{name}") for name in sums])
+    within = Window.partitionBy(key, _BUCKET).orderBy(ts)
+    return (rows.select("*", *[F.sum(c).over(within).alias(name) for name, c in sums.items()]).join(buckets, [key, _BUCKET])
+            .withColumns({name: F.col(name) + F.col(f"__{name}") for name in sums}).select(*df.columns, *sums))

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw ride-hailing tables.
+"""Declared schemas of the raw ride-hailing tables.
 
 Raw tables are append-only copies landed from the operational database, so a
 key can occur in several versions and nothing is enforced on landing.  Every
@@ -55,6 +55,10 @@ DRIVER_STATUS_EVENTS = _schema(
     ("event_id", _ID), ("driver_id", _ID), ("status", _STR), ("event_timestamp", _TS),
 )
 
+FRAUD_REVIEWS = _schema(
+    ("review_id", _ID), ("trip_id", _ID), ("source", _STR), ("verdict", _STR), ("reviewed_at", _TS),
+)
+
 RAW_SCHEMAS: dict[str, StructType] = {
     "trips": TRIPS,
     "cities": CITIES,
@@ -62,6 +66,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "riders": RIDERS,
     "payments": PAYMENTS,
     "driver_status_events": DRIVER_STATUS_EVENTS,
+    "fraud_reviews": FRAUD_REVIEWS,
 }
 
 # Key and version (cursor) column of every raw table.

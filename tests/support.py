@@ -8,7 +8,7 @@ import math
 import os
 from pathlib import Path
 
-RIDE_TABLES = ["trips", "payments", "drivers", "riders", "cities", "driver_status_events"]
+RIDE_TABLES = ["trips", "payments", "drivers", "riders", "cities", "driver_status_events", "fraud_reviews"]
 
 
 def data_dir() -> Path:
