@@ -9,32 +9,47 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridestar.llm import decontaminate, language_id, mixture, ngram_join, token_files
 from ridestar.llm.scratch import Scratch
 
 
+_UNNAMED = 1 << 62
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Documents as (row, doc_id, text, source, lang): ``row`` holds all columns, whatever they are called.
+
+    Rows without a doc_id get one from their text, above all given ones, so that no stage passes them over.
+    """
+    made = F.lit(_UNNAMED) + F.shiftrightunsigned(F.xxhash64("text"), 3)
+    return docs.select(F.struct(*docs.columns).alias("row"), F.coalesce(F.col("doc_id"), made).alias("doc_id"), "text", "source", "lang")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that no language model accepts, those without a letter included."""
-    model = language_id.train(docs)
-    return language_id.predict(docs, model).where("language.accepted").select(*docs.columns)
+    docs = _keyed(docs)
+    return language_id.predict(docs, language_id.train(docs)).where("language.accepted").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group of near-copies; wholly equal rows are one document."""
+    """Keep the first document of each group of near-copies; rows of one doc_id and text are one document."""
+    docs = _keyed(docs)
     copies = ngram_join.join_documents(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that hold a benchmark item, also a slightly changed one."""
+    docs = _keyed(docs)
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take documents so that each source comes to its target; some appear twice."""
-    return mixture.mixed_documents(docs)
+    return mixture.mixed_documents(_keyed(docs)).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
