@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridestar.llm.crowds import CROWD, crowd_pairs, with_pivots
 from ridestar.llm.scratch import Scratch
 
 SINGLE_TURNS = 2
@@ -118,7 +119,9 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     it and then some drawn by hash, which joins large groups of copies in a
     number of comparisons that grows with the group and not with its square.
     Then all candidate pairs that are still apart are compared, so no link
-    between two components is lost; small sketches rule out most of the pairs
+    between two components is lost.  In crowds they are only those that
+    their differences from a common set allow, so their number doesn't grow
+    with the square of a crowd; small sketches rule out most of the others
     that are not alike before whole sets are joined to them.
     """
     busy = found.groupBy("id").agg(F.sum("n").alias("busy"))
@@ -139,6 +142,12 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
                  .where("lo < hi").select("signature"))
         part = scratch.keep(part.join(apart, "signature"), "apart")
 
+    part = scratch.keep(with_pivots(part), "pivots")
+    members = part.select("pivot", "id", "component").distinct()
+    crowded = scratch.keep(members.groupBy("pivot").count().where(F.col("count") > CROWD).select("pivot"), "crowded")
+    certain, pairs = crowd_pairs(members.join(crowded, "pivot"), sets, scratch, percent)
+    part = part.join(crowded, "pivot", "left_anti")
+
     first = part.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("signature")), 1, FIRST_SIGNATURES).alias("first"))
     part = scratch.keep(part.select("signature", "id", "size", "component").join(first, "id")
                         .select("signature", "id", "size", "component", "first"), "last")
@@ -146,10 +155,10 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
     y = part.toDF("signature", "b", "size_b", "in_b", "first_b")
     # Sets of too different sizes cannot be alike, whatever they share. A pair comes from the smallest signature that
     # is among the first of both, so that it isn't made once for every signature shared; without one, from all of them.
-    pairs = x.join(y, "signature").where(f"""in_a < in_b and 100 * size_a >= {percent} * size_b
-                                             and 100 * size_b >= {percent} * size_a
-                                             and coalesce(array_min(array_intersect(first_a, first_b)), signature) = signature
-                                             """).select("a", "b").distinct()
-    pairs = scratch.keep(_without_unlike(pairs, sets, scratch, percent).distinct(), "pairs")
-    links = scratch.keep(links.union(_resembling(pairs, sets, percent)), "alike")
+    few = x.join(y, "signature").where(f"""in_a < in_b and 100 * size_a >= {percent} * size_b
+                                           and 100 * size_b >= {percent} * size_a
+                                           and coalesce(array_min(array_intersect(first_a, first_b)), signature) = signature
+                                           """).select("a", "b").distinct()
+    pairs = scratch.keep(_without_unlike(pairs.union(few), sets, scratch, percent).distinct(), "pairs")
+    links = scratch.keep(links.union(certain).union(_resembling(pairs, sets, percent)), "alike")
     return connected_components(links, scratch)
