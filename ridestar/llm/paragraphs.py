@@ -65,7 +65,7 @@ def _contents(shingles: np.ndarray, begins: np.ndarray) -> list[bytes]:
     return [hashlib.blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(least_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to one row per paragraph with its content and, from five words on, the hashes of its bands."""
     for batch in batches:
         for text, line, n, shingles, begins in _paragraphs(batch.column(1)):
@@ -77,10 +77,11 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[:, band] = mixed(bands[:, band] + least + np.uint64(band))
             long = n >= WORDS
             flat = pa.array(bands[long].reshape(-1).view(np.int64))
-            yield pa.RecordBatch.from_pydict({
+            signed = pa.RecordBatch.from_pydict({
                 "doc_id": batch.column(0).take(pa.array(text)), "paragraph": pa.array(line, pa.int64()), "n_words": pa.array(n, pa.int64()),
                 "id": pa.array(_contents(shingles, begins), pa.binary()),
                 "bands": pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long)) * BANDS, pa.int32()), flat)})
+            yield signed.filter(pa.array(n >= least_words))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +93,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               "tokens": pa.array(sets, pa.list_(pa.int64()))})
 
 
-def repeated_paragraphs(docs: DataFrame) -> DataFrame:
+def repeated_paragraphs(docs: DataFrame, least_words: int = 1) -> DataFrame:
     """(doc_id, paragraph, n_words, first_doc_id, first_paragraph, removed) of every paragraph that has a copy or near-copy.
 
-    ``paragraph`` counts the lines of the text from 0.  The first of a cluster by
+    Lines of fewer than ``least_words`` words are no paragraphs.  ``paragraph``
+    counts the lines of the text from 0.  The first of a cluster by
     doc_id and line stays, all others are marked as removed.  Texts that are null
     or have no words give no rows.  Rows with a null doc_id come
     after all others; rows that share a doc_id and a line both count as the first.
@@ -103,7 +105,7 @@ def repeated_paragraphs(docs: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "paragraphs")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     signed = scratch.keep(docs.mapInArrow(
-        _sign, "doc_id bigint, paragraph bigint, n_words bigint, id binary, bands array<bigint>"), "signed")
+        lambda batches: _sign(least_words, batches), "doc_id bigint, paragraph bigint, n_words bigint, id binary, bands array<bigint>"), "signed")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "paragraph"))
     groups = scratch.keep(signed.groupBy("id").agg(first.alias("first"), F.count("*").alias("copies")), "groups")
 
