@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridestar.llm.crowds import CROWD, crowd_pairs, with_pivots
+from ridestar.llm.crowds import CROWD, close_crowds, crowd_pairs, with_pivots
 from ridestar.llm.scratch import Scratch
 
 SINGLE_TURNS = 2
@@ -144,7 +144,7 @@ def link_sets(found: DataFrame, sets: DataFrame, scratch: Scratch, percent: int)
 
     part = scratch.keep(with_pivots(part), "pivots")
     members = part.select("pivot", "id", "component").distinct()
-    crowded = scratch.keep(members.groupBy("pivot").count().where(F.col("count") > CROWD).select("pivot"), "crowded")
+    crowded = scratch.keep(close_crowds(members, sets, percent, CROWD), "crowded")
     certain, pairs = crowd_pairs(members.join(crowded, "pivot"), sets, scratch, percent)
     part = part.join(crowded, "pivot", "left_anti")
 

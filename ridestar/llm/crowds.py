@@ -48,6 +48,18 @@ def _differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         "excess", (100 + percent) * F.size("apart").cast("long") - (100 - percent) * F.col("size"))
 
 
+def close_crowds(members: DataFrame, sets: DataFrame, percent: int, crowd: int) -> DataFrame:
+    """(pivot) of those with more than ``crowd`` members that mostly resemble the pivot.
+
+    Some 16 members tell.  Differences from the pivot only save work in such crowds;
+    others, such as texts that merely share a passage, are compared directly.
+    """
+    large = members.groupBy("pivot").count().where(F.col("count") > crowd)
+    some = members.join(large, "pivot").where("pmod(xxhash64(id), 1 + count div 16) = 0").drop("count")
+    return (_differences(some, sets, percent).groupBy("pivot").agg(F.sum(F.size("apart")).alias("apart"), F.sum("size").alias("size"))
+            .where("apart <= size").select("pivot"))
+
+
 def _ceil_div(a: Column, b: int) -> Column:
     return F.ceil(a / F.lit(b)).cast("int")
 
