@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from ridestar.plans.models import fact_models
 from ridestar.plans.sqlparts import trim_sql, with_views
 from ridestar.plans.trips import FLAGGED_TRIPS_SQL
 from ridestar.sources.raw import read_raw
+from ridestar.sources.store import new_run_folder
 
 SIGNALS = ["is_extreme_surge", "is_completed_with_failed_payment", "has_duplicate_payment", "is_suspicious_duration",
            "is_zero_fare_completed"]
@@ -90,7 +91,10 @@ def fraud_scores(fct: DataFrame, reviews: DataFrame, learn_share: float = 0.7) -
     sample = rows.where("learned_from").withColumn("label", _is("verdict", "fraud").cast("double"))
     if sample.select("label").distinct().count() < 2:
         return rows.select("trip_id", F.lit(None).cast("double").alias("fraud_probability"), "fraud_signal_score", "verdict", "learned_from")
-    model = LogisticRegression(regParam=0.001, maxIter=50).fit(sample)
+    # A fitted model holds its session, which can't go to tasks once the session has tags; a stored one doesn't.
+    path = f"{new_run_folder(fct.sparkSession, 'fraud_model')}/model"
+    LogisticRegression(regParam=0.001, maxIter=50).fit(sample).save(path)
+    model = LogisticRegressionModel.load(path)
     return model.transform(rows).select("trip_id", vector_to_array("probability")[1].alias("fraud_probability"),
                                         "fraud_signal_score", "verdict", "learned_from")
 

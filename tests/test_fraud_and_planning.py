@@ -33,6 +33,13 @@ def test_learned_score_beats_the_fixed_one_on_later_verdicts(spark):
     assert learned > fixed and learned > 0.7, (learned, fixed)
 
 
+def test_learned_score_in_a_session_with_tags(spark, sf001):
+    tagged = spark.newSession()
+    tagged.addTag("nightly")
+    scores = fraud.run_fraud_scores(tagged, sf001)
+    assert scores.count() == scores.where("fraud_probability between 0 and 1").count() > 0
+
+
 def test_no_verdicts_no_probability(spark, odd):
     fct = fraud.fact_models(spark, odd).fct_trips
     none = spark.createDataFrame([], "trip_id bigint, verdict string, source string, reviewed_at timestamp")
