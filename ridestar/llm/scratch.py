@@ -4,15 +4,38 @@ A step that is read more than once is written as Parquet under the shared
 folder of the session (``spark.checkpoint.dir``) and read back, which also cuts
 the lineage: a lost executor never forces earlier steps to run again.  The shuffle
 files of a step are removed once its table is written.
+
+Tables of ids take many times their size on disk once they are in memory.  Steps are
+planned with that in mind, so that no large one is broadcast through the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridestar.sources.store import new_run_folder
 
-REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_CONF = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Bytes in memory for each byte of Parquet, by which joins are planned.
+    "spark.sql.sources.fileCompressionFactor": "20",
+}
+
+
+@contextmanager
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply ``STEP_CONF`` to the session for the time of one step."""
+    before = {key: spark.conf.get(key) for key in STEP_CONF}
+    for key, value in STEP_CONF.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 class Scratch:
@@ -26,12 +49,8 @@ class Scratch:
     def keep(self, df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
         """Write ``df`` and return it read back from the shared folder."""
         path = f"{self.root}/{name}-{len(self._written)}"
-        before = self.spark.conf.get(REMOVE_SHUFFLES, "false")
-        self.spark.conf.set(REMOVE_SHUFFLES, "true")
-        try:
+        with step_settings(self.spark):
             df.write.mode("errorifexists").option("compression", compression).parquet(path)
-        finally:
-            self.spark.conf.set(REMOVE_SHUFFLES, before)
         self._written[path] = name
         return self.spark.read.schema(df.schema).parquet(path)
 
