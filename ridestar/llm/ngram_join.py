@@ -150,7 +150,7 @@ def join_documents(docs: DataFrame) -> DataFrame:
     scratch.drop("shared", "sets")
 
     component = F.coalesce("component", groups["id"])
-    named = groups.join(linked, "id", "left").select("content", component.alias("component_id"))
+    named = scratch.keep(groups.join(linked, "id", "left").select("content", component.alias("component_id")), "named")
     return sizes.join(named, "content", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
