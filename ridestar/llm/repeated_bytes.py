@@ -11,8 +11,10 @@ The family is spread over tasks by content.  The smallest hash of the 16-byte
 strings within a suffix names its place, so equal suffixes always meet, and
 neighbouring suffixes mostly travel together as one span of text.  A first pass
 finds the places that occur more than once; spans of all others, the bulk of a
-corpus, stay where they are.  What it found is kept in a bitmap of fixed size:
-as a corpus outgrows it more unique spans travel along, and no match is lost.
+corpus, stay where they are.  Where all spans of a place are equal, as in the middle
+of repeated passages, a hash of each travels instead of its text.  What the first
+pass found is kept in bitmaps of fixed size: as a corpus outgrows them more unique
+spans and more text travel along, and no match is lost.
 """
 
 from __future__ import annotations
@@ -110,62 +112,93 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, edges, least[begins], begins, ends - begins + 1
 
 
+def _span_hashes(data: np.ndarray, begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A hash of each span, made of those of its suffixes."""
+    upto = np.append(np.uint64(0), np.cumsum(mixed(fingerprints(data, MATCH_BYTES)), dtype=np.uint64))
+    return mixed(upto[begin + n] - upto[begin] + n.astype(np.uint64))
+
+
 # -- places that occur more than once --------------------------------------------------------------
 def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, content, text) to (bucket, places): 32 bits of each place per bucket, repeated ones twice."""
+    """(doc_id, content, text) to (bucket, places): per bucket 32 bits of each place and of its span's hash, repeated ones twice."""
+    low = np.uint64(0xFFFFFFFF)
     for batch in batches:
-        found = [np.zeros(0, np.uint64)] + [_spans(part)[2] for part in chunks(batch.column(2))]
-        places, n = np.unique(np.concatenate(found) >> np.uint64(32 - BUCKET_BITS), return_counts=True)
-        places = np.repeat(places, np.minimum(n, 2))
-        cuts = np.searchsorted(places, np.arange(1, 1 << BUCKET_BITS, dtype=np.uint64) << np.uint64(32))
-        parts = [p.astype("<u4").tobytes() for p in np.split(places, cuts)]
+        places, hashes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for part in chunks(batch.column(2)):
+            data, _, place, begin, n = _spans(part)
+            places.append(place)
+            hashes.append(_span_hashes(data, begin, n) & low)
+        place = np.concatenate(places)
+        key = (place >> np.uint64(32 - BUCKET_BITS) << np.uint64(32)) | np.concatenate(hashes)
+        bucket = place >> np.uint64(64 - BUCKET_BITS)
+        parts = []
+        order = np.argsort(bucket, kind="stable")
+        for keys in np.split(key[order], np.searchsorted(bucket[order], np.arange(1, 1 << BUCKET_BITS, dtype=np.uint64))):
+            keys, n = np.unique(keys, return_counts=True)
+            parts.append(np.repeat(keys, np.minimum(n, 2)).astype("<u8").tobytes())
         yield pa.RecordBatch.from_pydict({"bucket": pa.array(np.arange(1 << BUCKET_BITS), pa.int32()), "places": pa.array(parts, pa.binary())})
 
 
 def _mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, places) to (bucket, bits): which places of the bucket occur more than once."""
+    """(bucket, places) to (bucket, bits): which places of the bucket occur more than once, then which with unlike spans."""
     bits: dict[int, np.ndarray] = {}
     levels: dict[int, SuffixLevels] = {}
     size = 1 << (BITMAP_BITS - BUCKET_BITS)
     for batch in batches:
         for bucket, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             known = levels.setdefault(bucket, SuffixLevels())
-            keys, n = np.unique(np.frombuffer(places, "<u4"), return_counts=True)
-            again = keys[(n > 1) | (known.first_documents(keys) < _LAST)]
-            bits.setdefault(bucket, np.zeros(size, bool))[again >> np.uint32(32 - BITMAP_BITS + BUCKET_BITS)] = True
-            known.add(keys, np.zeros(len(keys), np.int64))
+            found = np.frombuffer(places, "<u8")
+            # The level keeps one span hash of each place; any other one there differs from it.
+            span = (found & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            keys, begins, n = np.unique(found >> np.uint64(32), return_index=True, return_counts=True)
+            if not len(keys):
+                continue
+            least, most, before = span[begins], span[begins + n - 1], known.first_documents(keys)
+            again = (n > 1) | (before < _LAST)
+            unlike = (least != most) | ((before < _LAST) & (before != least))
+            marks = bits.setdefault(bucket, np.zeros((2, size), bool))
+            for mark, where in zip(marks, (again, unlike), strict=True):
+                mark[(keys[where] >> np.uint64(32 - BITMAP_BITS + BUCKET_BITS)).astype(np.int64)] = True
+            known.add(keys, least)
     yield pa.RecordBatch.from_pydict({"bucket": pa.array(list(bits), pa.int32()),
                                       "bits": pa.array([np.packbits(b).tobytes() for b in bits.values()], pa.binary())})
 
 
 def repeated_places(docs: DataFrame) -> np.ndarray:
-    """A bitmap over hash prefixes of all places that occur more than once; 16 MB whatever the corpus."""
+    """Two bitmaps over hash prefixes of places: those that occur more than once, and with unlike spans; 32 MB whatever the corpus."""
     found = (docs.mapInArrow(_list_places, "bucket int, places binary").repartition("bucket")
              .mapInArrow(_mark_repeated, "bucket int, bits binary"))
-    bitmap = np.zeros((1 << BUCKET_BITS, 1 << (BITMAP_BITS - BUCKET_BITS - 3)), np.uint8)
-    for row in found.toLocalIterator():
-        bitmap[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return bitmap.reshape(-1)
+    bitmaps = np.zeros((2, 1 << BUCKET_BITS, 1 << (BITMAP_BITS - BUCKET_BITS - 3)), np.uint8)
+    for row in Scratch(docs.sparkSession, "repeated_places").keep(found, "places").toLocalIterator():
+        bitmaps[:, row["bucket"]] = np.frombuffer(row["bits"], np.uint8).reshape(2, -1)
+    return bitmaps.reshape(2, -1)
+
+
+def _marked(bitmap: np.ndarray, place: np.ndarray) -> np.ndarray:
+    bit = place >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[(bit >> np.uint64(3)).view(np.int64)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
 
 
 # -- matches ---------------------------------------------------------------------------------------
-def _send_spans(bitmap: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_spans(bitmaps: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, content, text) to (place, doc_id, content, begin, suffixes, span) of spans that may repeat.
 
     Of equal spans in one batch only the first document's is sent with its text;
     the others are known to repeat, which keeps common passages from piling up.
+    Where the spans of a place are all equal, ``span`` is an 8-byte hash.
     """
     for batch in batches:
         done = 0
         for part in chunks(batch.column(2)):
             data, edges, place, begin, n = _spans(part)
-            bit = place >> np.uint64(64 - BITMAP_BITS)
-            some = np.flatnonzero(bitmap[(bit >> np.uint64(3)).view(np.int64)] >> (7 - (bit & np.uint64(7))).astype(np.uint8) & 1)
+            some = np.flatnonzero(_marked(bitmaps[0], place))
             place, begin, n = place[some], begin[some], n[some]
             text = np.searchsorted(edges, begin, side="right") - 1
             document = pc.fill_null(batch.column(0).slice(done, len(part)), _LAST).to_numpy(zero_copy_only=False)[text]
             raw = data.tobytes()
-            spans = [raw[a:b] for a, b in zip(begin.tolist(), (begin + n + MATCH_BYTES - 1).tolist(), strict=True)]
+            hashes = _span_hashes(data, begin, n).tobytes() if len(begin) else b""
+            spans = [raw[a:b] if unlike else hashes[8 * i:8 * i + 8] for i, (a, b, unlike) in enumerate(
+                zip(begin.tolist(), (begin + n + MATCH_BYTES - 1).tolist(), _marked(bitmaps[1], place).tolist(), strict=True))]
             first: dict[bytes, int] = {}
             for i in np.argsort(document, kind="stable").tolist():
                 first.setdefault(spans[i], i)
@@ -221,12 +254,23 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans in the order of their documents to (doc_id, content, begin, end) of bytes that an earlier document has."""
-    levels = SuffixLevels()
+    levels, whole = SuffixLevels(), SuffixLevels()
     for batch in batches:
         known = batch.filter(batch.column("span").is_null())
         found = [(known.column("doc_id"), known.column("content"), known.column("begin").to_numpy(),
                   known.column("begin").to_numpy() + known.column("suffixes").to_numpy() + MATCH_BYTES - 1)]
-        new = batch.filter(batch.column("span").is_valid())
+        length = pc.fill_null(pc.binary_length(batch.column("span")), 0)
+        hashed = batch.filter(pc.equal(length, 8))
+        if hashed.num_rows:
+            keys = np.frombuffer(b"".join(hashed.column("span").to_pylist()), np.uint64)
+            document = pc.fill_null(hashed.column("doc_id"), _LAST).to_numpy(zero_copy_only=False)
+            own, first = distinct_first(keys, document)
+            first = np.minimum(first, whole.first_documents(own))
+            whole.add(own, first)
+            again = hashed.filter(pa.array(first[np.searchsorted(own, keys)] < document))
+            found.append((again.column("doc_id"), again.column("content"), again.column("begin").to_numpy(),
+                          again.column("begin").to_numpy() + again.column("suffixes").to_numpy() + MATCH_BYTES - 1))
+        new = batch.filter(pc.greater_equal(length, MATCH_BYTES))
         if new.num_rows:
             n = new.column("suffixes").to_numpy()
             data = np.frombuffer(b"".join(new.column("span").to_pylist()), np.uint8)
@@ -253,9 +297,9 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, content, begin, end): stretches of bytes, possibly overlapping, that an earlier document has."""
-    bitmap = docs.sparkSession.sparkContext.broadcast(repeated_places(docs))
+    bitmaps = docs.sparkSession.sparkContext.broadcast(repeated_places(docs))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(lambda batches: _packed(parts, _send_spans(bitmap.value, batches)), "part int, packed binary")
+    packed = docs.mapInArrow(lambda batches: _packed(parts, _send_spans(bitmaps.value, batches)), "part int, packed binary")
     return (packed.repartitionById(parts, F.col("part"))
             .mapInArrow(_unpacked, "doc_id bigint, content bigint, begin bigint, suffixes bigint, span binary")
             .sortWithinPartitions(F.col("doc_id").asc_nulls_last())

@@ -48,6 +48,16 @@ def test_removal_equals_all_substrings(make_docs, monkeypatch, chunk):
     assert {r["doc_id"]: tuple(r)[1:] for r in got} == plain_removal(rows)
 
 
+def test_copied_passages_travel_as_hashes(make_docs):
+    rng = np.random.default_rng(3)
+    passage = "".join(rng.choice(list("abcdefgh "), 4000))
+    docs = make_docs([(i, f"{i} {passage} {i}") for i in range(20)]).selectExpr("doc_id", "0L as content", "text")
+    bitmaps = repeated_bytes.repeated_places(docs)
+    sent = [b for part in docs.toArrow().to_batches(max_chunksize=1) for b in repeated_bytes._send_spans(bitmaps, [part])]
+    size = sum(len(s) for b in sent for s in b.column("span").to_pylist() if s)
+    assert 0 < size < 20 * len(passage)
+
+
 def test_levels_grow_geometrically():
     rng = np.random.default_rng(1)
     levels, first = SuffixLevels(), {}
