@@ -114,7 +114,7 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 
 def _span_hashes(data: np.ndarray, begin: np.ndarray, n: np.ndarray) -> np.ndarray:
     """A hash of each span, made of those of its suffixes."""
-    upto = np.append(np.uint64(0), np.cumsum(mixed(fingerprints(data, MATCH_BYTES)), dtype=np.uint64))
+    upto = np.append(np.uint64(0), np.cumsum(fingerprints(data, MATCH_BYTES), dtype=np.uint64))
     return mixed(upto[begin + n] - upto[begin] + n.astype(np.uint64))
 
 
