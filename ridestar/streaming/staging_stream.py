@@ -25,14 +25,18 @@ from ridestar.sources.schemas import KEYS, RAW_SCHEMAS
 from ridestar.sources.store import TableStore, new_run_folder
 
 
-def raw_stream(spark: SparkSession, raw_root: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+def raw_stream(spark: SparkSession, raw_root: str, table: str, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """The raw table as a stream of newly landed files (declared schema, oldest files first).
 
+    Every micro-batch updates tables, which costs much the same however few rows
+    it brings.  So micro-batches are bounded by size, not by a number of files: a
+    backlog of many small files takes few of them.
+
     The path is given as a one-name glob, which the file source accepts
     whether the table is a single file or a folder of parts.
     """
     return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
             .option("latestFirst", "false")
             .parquet(f"{raw_root.rstrip('/')}/{{{table}.parquet}}"))
 

@@ -7,13 +7,14 @@ batch models over all rows.
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 from support import assert_same_rows, duck
 
 from ridestar.plans import drivers, pipeline, staging, trips
 from ridestar.sources.raw import read_raw
 from ridestar.sources.store import TableStore
-from ridestar.streaming import session_stream, staging_stream
+from ridestar.streaming import fact_stream, session_stream, staging_stream
 
 
 def _dealt(df, n, seed):
@@ -54,3 +55,19 @@ def test_fact_micro_batches_with_late_payments_and_moving_p99(spark, odd, tmp_pa
     pipeline.apply_trip_changes(store, t[2].limit(0), p[2], cities, step="s-4")
     pipeline.apply_trip_changes(store, t[1], p[0], cities, step="s-2")  # replay: already committed
     assert_same_rows(store.read(pipeline.FACT), duck(odd), trips.FCT_TRIPS_SQL)
+
+
+@pytest.fixture(scope="module")
+def small_files(spark, odd, tmp_path_factory) -> str:
+    """The raw tables as folders of six small files."""
+    root = tmp_path_factory.mktemp("small_files")
+    for table in ("trips", "payments", "cities", "driver_status_events"):
+        read_raw(spark, odd, table).repartition(6).write.parquet(f"{root}/{table}.parquet")
+    return str(root)
+
+
+def test_the_fact_takes_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    fact = fact_stream.run_stream_fct_trips(spark, small_files, store, str(tmp_path / "checkpoint"))
+    assert_same_rows(fact, duck(odd), trips.FCT_TRIPS_SQL)
+    assert len(store.versions(pipeline.FACT)) == 1
