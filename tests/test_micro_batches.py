@@ -71,3 +71,10 @@ def test_the_fact_takes_a_backlog_of_small_files_at_once(spark, odd, small_files
     fact = fact_stream.run_stream_fct_trips(spark, small_files, store, str(tmp_path / "checkpoint"))
     assert_same_rows(fact, duck(odd), trips.FCT_TRIPS_SQL)
     assert len(store.versions(pipeline.FACT)) == 1
+
+
+def test_sessions_take_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    sessions = session_stream.run_stream_driver_sessions(spark, small_files, store, str(tmp_path / "checkpoint"))
+    assert_same_rows(sessions, duck(odd), drivers.ONLINE_SESSIONS_SQL)
+    assert len(store.versions(session_stream.SESSIONS)) == 1
