@@ -85,3 +85,10 @@ def test_staged_trips_take_a_backlog_of_small_files_at_once(spark, odd, small_fi
     staged = staging_stream.run_stream_stage_trips(spark, small_files, store, str(tmp_path / "checkpoint"))
     assert_same_rows(staged, duck(odd), staging.STAGED_TRIPS_SQL)
     assert len(store.versions("staged_trips")) == 1
+
+
+def test_staged_payments_take_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
+    store = TableStore(spark, str(tmp_path / "tables"))
+    staged = staging_stream.run_stream_stage_payments(spark, small_files, store, str(tmp_path / "checkpoint"))
+    assert_same_rows(staged, duck(odd), staging.STAGED_PAYMENTS_SQL)
+    assert len(store.versions("staged_payments")) == 1
