@@ -70,6 +70,42 @@ def driver_utilisation(sessions: DataFrame, staged_trips: DataFrame) -> DataFram
         F.try_divide(F.col("online_fares").cast("double"), F.col("online_hours")).alias("fares_per_online_hour"))
 
 
+def _hourly_supply(sessions: DataFrame) -> DataFrame:
+    """Per city and hour: drivers online and their time, from sessions with a city.
+
+    A driver's sessions do not overlap, so one that fills a whole hour is the only
+    one of its driver there.  Such hours are not listed for each session: a city's
+    count goes up where a session begins to fill hours and down where it stops.
+    Only the first and the last hour of a session are gathered by driver.
+    """
+    online = sessions.where("online_at < offline_at").select(
+        "driver_id", "city_id", F.unix_micros("online_at").alias("from_us"), F.unix_micros("offline_at").alias("to_us"))
+    first, last = period_start(F.col("from_us") + _HOUR_US - 1, HOUR), period_start(F.col("to_us"), HOUR)
+
+    # Time before the first whole hour and after the last one; a session without a whole hour may lie within one hour.
+    within = first > last
+    ends = F.when(within, F.array(F.struct(last.alias("hour_us"), (F.col("to_us") - F.col("from_us")).alias("us")))).otherwise(
+        F.array(F.struct((first - _HOUR_US).alias("hour_us"), (first - F.col("from_us")).alias("us")),
+                F.struct(last.alias("hour_us"), (F.col("to_us") - last).alias("us"))))
+    parts = (online.select("driver_id", "city_id", F.inline(ends)).where("us > 0")
+             .groupBy("city_id", "hour_us", "driver_id").agg(F.sum("us").alias("us"))
+             .groupBy("city_id", "hour_us").agg(F.count("driver_id").alias("drivers_online"), F.sum("us").alias("online_us")))
+
+    known = F.col("driver_id").isNotNull().cast("long")
+    turns = F.array(F.struct(first.alias("hour_us"), F.lit(1).cast("long").alias("sessions"), known.alias("drivers")),
+                    F.struct(last.alias("hour_us"), F.lit(-1).cast("long").alias("sessions"), (-known).alias("drivers")))
+    turns = (online.where(first < last).select("city_id", F.inline(turns)).groupBy("city_id", "hour_us")
+             .agg(F.sum("sessions").alias("sessions"), F.sum("drivers").alias("drivers")))
+    by_hour = Window.partitionBy("city_id").orderBy("hour_us")
+    runs = turns.select("city_id", "hour_us", F.lead("hour_us").over(by_hour).alias("until_us"),
+                        F.sum("sessions").over(by_hour).alias("sessions"), F.sum("drivers").over(by_hour).alias("drivers_online"))
+    hours = F.sequence("hour_us", F.col("until_us") - _HOUR_US, F.lit(_HOUR_US))
+    whole = runs.where("sessions > 0").select("city_id", F.explode(hours).alias("hour_us"), "drivers_online",
+                                              (F.col("sessions") * _HOUR_US).alias("online_us"))
+    return parts.unionByName(whole).groupBy("city_id", "hour_us").agg(
+        F.sum("drivers_online").alias("drivers_online"), F.sum("online_us").alias("online_us"))
+
+
 def supply_and_demand(staged_trips: DataFrame, sessions: DataFrame, history: DataFrame) -> DataFrame:
     """Per city and UTC hour: requests, completed trips and surge beside the drivers online.
 
@@ -80,11 +116,7 @@ def supply_and_demand(staged_trips: DataFrame, sessions: DataFrame, history: Dat
     demand = staged_trips.where("requested_at is not null").groupBy("city_id", hour.alias("hour_us")).agg(
         F.count("*").alias("requests"), F.count_if(F.col("status") == "completed").alias("completed_trips"),
         F.avg("surge_multiplier").alias("avg_surge_multiplier"))
-    at_home = point_in_time_join(sessions, history, "driver_id", "online_at", ["city_id"])
-    supply = (split_by_period(at_home, "online_at", "offline_at", HOUR)
-              .groupBy("city_id", F.col("period_us").alias("hour_us"), "driver_id")
-              .agg(F.sum(F.col("to_us") - F.col("from_us")).alias("us"))
-              .groupBy("city_id", "hour_us").agg(F.count("driver_id").alias("drivers_online"), F.sum("us").alias("online_us")))
+    supply = _hourly_supply(point_in_time_join(sessions, history, "driver_id", "online_at", ["city_id"]))
 
     def either(name: str):
         return F.coalesce(F.max(name), F.lit(0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -55,3 +56,22 @@ def test_overlapping_rides_count_once_and_sessions_split_at_midnight(spark):
         "driver_id bigint, status string, pickup_at timestamp, dropoff_at timestamp, actual_fare decimal(18,2)")
     got = {r.driver_id: tuple(r)[1:] for r in shifts.driver_utilisation(sessions, rides).collect()}
     assert got == {1: (26.0, 3.0, 2.0, 3 / 26, Decimal("10.00"), 10 / 26), 2: (0.0, 0.0, 1.0, None, Decimal("0.00"), None)}
+
+
+def test_hourly_supply_equals_counting_hour_by_hour(spark):
+    rng, hour, rows, want = random.Random(4), 3_600_000_000, [], {}
+    for driver in [None, *range(12)]:
+        at = rng.randrange(5 * hour)
+        for _ in range(6):
+            start = at + rng.choice([0, rng.randrange(3 * hour), -at % hour])
+            at = start + rng.choice([1, rng.randrange(1, hour), rng.randrange(1, 40 * hour), hour - start % hour])
+            city = rng.choice([None, 1, 2])
+            rows.append((driver, city, start, at))
+            for h in range(start // hour, (at - 1) // hour + 1):
+                drivers, online = want.setdefault((city, h * hour), (set(), []))
+                drivers.update([] if driver is None else [driver])
+                online.append(min(at, (h + 1) * hour) - max(start, h * hour))
+    sessions = spark.createDataFrame(rows, "driver_id long, city_id long, s long, e long").selectExpr(
+        "driver_id", "city_id", "timestamp_micros(s) as online_at", "timestamp_micros(e) as offline_at")
+    got = {(r["city_id"], r["hour_us"]): (r["drivers_online"], r["online_us"]) for r in shifts._hourly_supply(sessions).collect()}
+    assert got == {k: (len(drivers), sum(online)) for k, (drivers, online) in want.items()}
