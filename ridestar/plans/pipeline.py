@@ -170,10 +170,14 @@ def _touched(rows: DataFrame | None, by: DataFrame, key: str) -> DataFrame:
 
 
 def current_counts(store: TableStore, added: DataFrame | None, seen: int, last: str | None, step: str) -> DataFrame:
-    """Trips of each surge multiplier: those of the step ``last``, changed by the trips added since version ``seen``."""
+    """Trips of each surge multiplier: those of the step ``last``, changed by the trips added since version ``seen``.
+
+    Where so much was added that the parts of the table were joined, one column of it is
+    counted instead: finding the trips replaced would bring old and new ones together.
+    """
     name = staged_name("trips")
     counts = store.written_by(COUNTS, last)
-    if counts is None or added is None:
+    if counts is None or added is None or store.in_one_piece(name):
         return store.write(COUNTS, trips.surge_counts(store.read(name)), step=step)
     key, cursor = KEYS["trips"]
     columns = [key, cursor, "surge_multiplier"]

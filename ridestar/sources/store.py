@@ -138,6 +138,10 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def in_one_piece(self, name: str) -> bool:
+        """Whether the table is read as it was written, without parts to merge."""
+        return len(self._chain(name)) == 1
+
     def _bytes(self, v: Version) -> int:
         fs, path = self._at(v.folder)
         return fs.getContentSummary(path).getLength()

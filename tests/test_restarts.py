@@ -15,6 +15,7 @@ from ridestar.functions.time import standardize_timestamp
 from ridestar.operators.incremental import high_water_mark, rows_above
 from ridestar.plans import loads, pipeline, staging, trips
 from ridestar.sources.raw import read_raw
+from ridestar.sources.schemas import TRIPS
 from ridestar.sources.store import TableStore
 from ridestar.streaming import staging_stream
 
@@ -46,6 +47,22 @@ def test_refresh_gives_the_same_fact_after_a_stop_and_newly_landed_rows(spark, o
         assert_same_rows(pipeline.refresh_fct_trips(store, t, p, c), duck(odd), trips.FCT_TRIPS_SQL)
 
 
+def test_surge_counts_of_joined_parts_need_no_shuffle_of_trips(spark, tmp_path):
+    made = {"trip_id": "id % 90", "surge_multiplier": "1 + id % 7 / 4", "updated_at": "timestamp_seconds(id)"}
+    store, raw = TableStore(spark, str(tmp_path)), spark.range(100).selectExpr(
+        *[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in TRIPS])
+    pipeline.add_rows(store, "trips", raw.where("trip_id % 4 = 0"))
+    first = pipeline.current_counts(store, None, 0, None, "first")
+    assert first.count()
+    pipeline.add_rows(store, "trips", raw.where("trip_id % 4 > 0"))
+    written = []
+    store.write = lambda name, df, step: written.append(df) or df
+    counts = pipeline.current_counts(store, store.added_since("staged_trips", 1), 1, "first", "second")
+    want = trips.surge_counts(staging.stage_trips(raw))
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want.collect()))
+    assert "Join" not in written[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_payments_that_land_before_any_trip_reach_the_fact_at_once(spark, odd, tmp_path):
     t, p, c = (read_raw(spark, odd, n) for n in ("trips", "payments", "cities"))
     store = TableStore(spark, str(tmp_path))
