@@ -83,29 +83,35 @@ def write_checked(store: TableStore, layer: str, table: str, df: DataFrame, chec
     return out
 
 
+def repeated_values(df: DataFrame, idx: int, col: str, arg: object) -> DataFrame:
+    """(id, failures) of one ``unique`` check: how many values occur in more than one row that counts."""
+    return (df.where(_fails("unique", col, arg)).groupBy(col).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .agg(F.lit(idx).alias("i"), F.count(F.lit(1)).alias("failures")))
+
+
 def table_check_failures(df: DataFrame, checks: list[tuple[int, str, str, object]]) -> DataFrame:
-    """Failure counts of row-level checks on one table, in one scan.
+    """Failure counts of one table's checks.
 
     ``checks`` holds (id, type, column, argument) with types ``not_null``,
     ``unique``, ``accepted_values``, ``accepted_range`` and ``rows``.
     Returns (id, failures) for checks with at least one failure.
+
+    Row-level checks share one scan.  Nearly every row counts for a ``unique``
+    check, so each of those groups its own column instead, read alone.
     """
-    kinds = {idx: kind for idx, kind, _, _ in checks}
-    items = [_item(idx, _fails(kind, col, arg), F.col(col) if kind in ("unique", "accepted_values") else None)
-             for idx, kind, col, arg in checks]
-    if not items:
-        return df.sparkSession.createDataFrame([], "i int, failures bigint")
-    exploded = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias(_ITEM))
-    per_value = exploded.groupBy(F.col(f"{_ITEM}.i").alias("i"), F.col(f"{_ITEM}.v").alias("v")).count()
-    is_unique = F.col("i").isin([i for i, k in kinds.items() if k == "unique"] or [-1])
-    is_values = F.col("i").isin([i for i, k in kinds.items() if k == "accepted_values"] or [-1])
-    return per_value.groupBy("i").agg(
-        F.sum(
-            F.when(is_unique, (F.col("count") > 1).cast("bigint"))
-            .when(is_values, F.lit(1).cast("bigint"))
-            .otherwise(F.col("count"))
-        ).alias("failures")
-    ).where(F.col("failures") > 0)
+    items = [_item(idx, _fails(kind, col, arg), F.col(col) if kind == "accepted_values" else None)
+             for idx, kind, col, arg in checks if kind != "unique"]
+    failures = df.sparkSession.createDataFrame([], "i int, failures bigint")
+    if items:
+        exploded = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias(_ITEM))
+        per_value = exploded.groupBy(F.col(f"{_ITEM}.i").alias("i"), F.col(f"{_ITEM}.v").alias("v")).count()
+        is_values = F.col("i").isin([i for i, kind, _, _ in checks if kind == "accepted_values"] or [-1])
+        failures = per_value.groupBy("i").agg(
+            F.sum(F.when(is_values, F.lit(1).cast("bigint")).otherwise(F.col("count"))).alias("failures"))
+    for idx, kind, col, arg in checks:
+        if kind == "unique":
+            failures = failures.unionByName(repeated_values(df, idx, col, arg))
+    return failures.where(F.col("failures") > 0)
 
 
 def orphan_values(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str) -> DataFrame:

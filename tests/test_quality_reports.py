@@ -58,3 +58,11 @@ def test_null_counts_of_raw_tables(spark, odd):
         want = spark.read.parquet(f"{odd}/{table}.parquet").where(f"{column} is null").count()
         assert (nulls, status) == (want, "fail" if want else "pass")
     assert any(n for n, _ in got.values())
+
+
+def test_repeated_keys_are_grouped_by_their_own_column(spark):
+    df = spark.sql("select * from values (1, 'a'), (1, 'b'), (2, 'a'), (2, 'a'), (3, 'c'), (null, 'd'), (null, 'd') as t(k, v)")
+    found = checks.table_check_failures(df, [(4, "unique", "k", None), (5, "unique", "k", "v = 'a'"), (6, "not_null", "k", None)])
+    assert sorted(map(tuple, found.collect())) == [(4, 2), (5, 1), (6, 2)]
+    alone = checks.table_check_failures(df, [(4, "unique", "k", None)])
+    assert "Generate" not in alone._jdf.queryExecution().optimizedPlan().toString()
