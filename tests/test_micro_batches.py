@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from support import assert_same_rows, duck
 
 from ridestar.plans import drivers, pipeline, staging, trips
+from ridestar.plans.models import RawModels, fact_models
 from ridestar.sources.raw import read_raw
+from ridestar.sources.schemas import RAW_SCHEMAS
 from ridestar.sources.store import TableStore
 from ridestar.streaming import fact_stream, session_stream, staging_stream
 
@@ -58,37 +60,53 @@ def test_fact_micro_batches_with_late_payments_and_moving_p99(spark, odd, tmp_pa
 
 
 @pytest.fixture(scope="module")
-def small_files(spark, odd, tmp_path_factory) -> str:
-    """The raw tables as folders of six small files."""
+def small_files(spark, tmp_path_factory) -> str:
+    """Made-up raw tables, each a folder of six small files; some keys come twice."""
     root = tmp_path_factory.mktemp("small_files")
-    for table in ("trips", "payments", "cities", "driver_status_events"):
-        read_raw(spark, odd, table).repartition(6).write.parquet(f"{root}/{table}.parquet")
+    at = "timestamp_seconds(1750000000 + id * 977 % 90000)"
+    columns = {
+        "trips": {"trip_id": "id % 50", "driver_id": "id % 7", "city_id": "id % 3", "requested_at": at, "pickup_at": at,
+                  "dropoff_at": f"{at} + interval 9 minutes", "status": "' Completed'", "actual_fare": "id + 5",
+                  "surge_multiplier": "1 + id % 9 / 4", "updated_at": at},
+        "payments": {"payment_id": "id % 55", "trip_id": "id % 40", "payment_status": "if(id % 4 = 0, 'failed', 'success')",
+                     "fee": "id / 10", "created_at": at},
+        "cities": {"city_id": "id % 3", "city_name": "'Leeds'"},
+        "driver_status_events": {"event_id": "id", "driver_id": "id % 5", "status": "if(id % 3 = 0, 'offline', 'online')",
+                                 "event_timestamp": at},
+    }
+    for table, made in columns.items():
+        rows = spark.range(0, 60, 1, 6).selectExpr(
+            *[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in RAW_SCHEMAS[table]])
+        rows.write.parquet(f"{root}/{table}.parquet")
     return str(root)
 
 
-def test_the_fact_takes_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
-    store = TableStore(spark, str(tmp_path / "tables"))
-    fact = fact_stream.run_stream_fct_trips(spark, small_files, store, str(tmp_path / "checkpoint"))
-    assert_same_rows(fact, duck(odd), trips.FCT_TRIPS_SQL)
-    assert len(store.versions(pipeline.FACT)) == 1
+def _rows(df):
+    return sorted(map(str, df.collect()))
 
 
-def test_sessions_take_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
+def _run(job, spark, root, tmp_path, table):
+    """The rows that a stream returns, and how many versions of its table it wrote."""
     store = TableStore(spark, str(tmp_path / "tables"))
-    sessions = session_stream.run_stream_driver_sessions(spark, small_files, store, str(tmp_path / "checkpoint"))
-    assert_same_rows(sessions, duck(odd), drivers.ONLINE_SESSIONS_SQL)
-    assert len(store.versions(session_stream.SESSIONS)) == 1
+    return _rows(job(spark, root, store, str(tmp_path / "checkpoint"))), len(store.versions(table))
 
 
-def test_staged_trips_take_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
-    store = TableStore(spark, str(tmp_path / "tables"))
-    staged = staging_stream.run_stream_stage_trips(spark, small_files, store, str(tmp_path / "checkpoint"))
-    assert_same_rows(staged, duck(odd), staging.STAGED_TRIPS_SQL)
-    assert len(store.versions("staged_trips")) == 1
+def test_the_fact_takes_a_backlog_of_small_files_at_once(spark, small_files, tmp_path):
+    want = _rows(fact_models(spark, small_files).fct_trips)
+    assert _run(fact_stream.run_stream_fct_trips, spark, small_files, tmp_path, pipeline.FACT) == (want, 1)
 
 
-def test_staged_payments_take_a_backlog_of_small_files_at_once(spark, odd, small_files, tmp_path):
-    store = TableStore(spark, str(tmp_path / "tables"))
-    staged = staging_stream.run_stream_stage_payments(spark, small_files, store, str(tmp_path / "checkpoint"))
-    assert_same_rows(staged, duck(odd), staging.STAGED_PAYMENTS_SQL)
-    assert len(store.versions("staged_payments")) == 1
+def test_sessions_take_a_backlog_of_small_files_at_once(spark, small_files, tmp_path):
+    want = _rows(RawModels(spark, small_files).sessions)
+    assert want
+    assert _run(session_stream.run_stream_driver_sessions, spark, small_files, tmp_path, session_stream.SESSIONS) == (want, 1)
+
+
+def test_staged_trips_take_a_backlog_of_small_files_at_once(spark, small_files, tmp_path):
+    want = _rows(staging.stage_trips(read_raw(spark, small_files, "trips")))
+    assert _run(staging_stream.run_stream_stage_trips, spark, small_files, tmp_path, "staged_trips") == (want, 1)
+
+
+def test_staged_payments_take_a_backlog_of_small_files_at_once(spark, small_files, tmp_path):
+    want = _rows(staging.stage_payments(read_raw(spark, small_files, "payments")))
+    assert _run(staging_stream.run_stream_stage_payments, spark, small_files, tmp_path, "staged_payments") == (want, 1)
