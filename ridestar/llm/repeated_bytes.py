@@ -145,9 +145,9 @@ def _mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     levels: dict[int, SuffixLevels] = {}
     size = 1 << (BITMAP_BITS - BUCKET_BITS)
     for batch in batches:
-        for bucket, places in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        for bucket, places in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             known = levels.setdefault(bucket, SuffixLevels())
-            found = np.frombuffer(places, "<u8")
+            found = np.frombuffer(places.as_buffer(), "<u8")
             # The level keeps one span hash of each place; any other one there differs from it.
             span = (found & np.uint64(0xFFFFFFFF)).astype(np.int64)
             keys, begins, n = np.unique(found >> np.uint64(32), return_index=True, return_counts=True)

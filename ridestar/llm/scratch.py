@@ -22,6 +22,8 @@ STEP_CONF = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Bytes in memory for each byte of Parquet, by which joins are planned.
     "spark.sql.sources.fileCompressionFactor": "20",
+    # Long texts fill a batch by bytes, not by rows.  Spark and its Python workers each hold copies of it.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ridestar.llm.scratch import Scratch, step_settings
@@ -17,3 +18,13 @@ def test_tables_that_are_only_small_on_disk_are_not_broadcast(spark, capsys):
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
     assert spark.conf.get("spark.sql.sources.fileCompressionFactor") == factor
+
+
+def test_long_texts_come_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("ten bytes "), 1000).alias("text"))
+    got = Scratch(spark, "test").keep(texts.mapInArrow(sizes, "size long"), "sizes").toPandas()["size"]
+    assert got.sum() > 29_000_000 and got.max() < 10_000_000
