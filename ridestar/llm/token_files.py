@@ -34,16 +34,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from ridestar.llm.scratch import Scratch
+from ridestar.llm.scratch import Scratch, step_settings
+from ridestar.llm.shingles import chunks
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SHARD_IDS = 1_000_000
-BATCH_TEXTS = 5000
+PART_BYTES = 2_000_000
 TURNS = 4
 RULES_PER_TURN = 4000
 LEAST_PAIRS = 24
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 _SLOT_BITS = 18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -234,11 +235,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
         first_rule = max(encoder.size, end_id + 1)
         held, names, lengths, ids, block = 0, [], [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, BATCH_TEXTS):
-                part = batch.slice(at, BATCH_TEXTS)
-                flat, n = encoder.encode(part.column(1))
+            done = 0
+            for part in chunks(batch.column(1), PART_BYTES):
+                flat, n = encoder.encode(part)
                 with_end = np.insert(flat, np.cumsum(n), end_id)
-                names.append(part.column(0))
+                names.append(batch.column(0).slice(done, len(part)))
+                done += len(part)
                 lengths.append(n + 1)
                 ids.append(with_end)
                 held += len(with_end)
@@ -248,9 +250,10 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_file: str, end_id:
         if names:
             yield _shard_row(block, names, lengths, ids, first_rule)
 
-    (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
-     .sortWithinPartitions("doc_id", "text").mapInArrow(encode, FILE_SCHEMA)
-     .write.mode("errorifexists").parquet(path))
+    with step_settings(docs.sparkSession):
+        (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
+         .sortWithinPartitions("doc_id", "text").mapInArrow(encode, FILE_SCHEMA)
+         .write.mode("errorifexists").parquet(path))
 
 
 def _opened(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:

@@ -67,5 +67,13 @@ def test_files(spark, make_docs, tokenizer, monkeypatch, shard_ids):
         start += r["n_tokens"]
 
 
+def test_shards_of_long_texts_stay_small(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(token_files, "SHARD_IDS", 50_000)
+    path = f"{Scratch(spark, 'test').root}/ids"
+    write_token_files(make_docs([(i, "word " * 20_000) for i in range(100)]).coalesce(1), path, VOCABULARY_FILE)
+    sizes = spark.read.parquet(path).selectExpr("aggregate(lengths, 0L, (a, x) -> a + x) as n").toPandas()["n"]
+    assert sizes.sum() > 2_000_000 and sizes.max() < 600_000
+
+
 def test_empty_table(make_docs):
     assert token_files.token_report(make_docs([]), VOCABULARY_FILE).count() == 0
