@@ -5,12 +5,12 @@ to one task, so one very active key (a fleet account) becomes a straggler or
 exhausts memory.  Here each key's timeline is cut into fixed time buckets:
 
 1. ``lead()`` within ``(key, bucket)`` finds the next row for all rows but the
-   last of each bucket;
-2. the first time of every ``(key, bucket)`` is pre-aggregated (one row per
-   bucket), and ``lead()`` over those rows gives each bucket the first time
-   of the key's next non-empty bucket; that table is bounded by the number of
-   buckets spanned, not by the number of rows;
-3. the last row of each bucket (one per bucket) takes that value.
+   last of each bucket, which also learns the first time of its bucket;
+2. ``lead()`` over these last rows of a key gives each of them the first time of
+   the key's next non-empty bucket; they are bounded by the number of buckets
+   spanned, not by the number of rows.
+
+Both kinds of rows come from the same shuffle.
 
 Rows with a NULL time are not sequenced and are returned with a NULL next
 time; NULL keys form one key.
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 _BUCKET = "__bucket"
 _FIRST = "__bucket_first"
-_NEXT_FIRST = "__next_bucket_first"
 
 
 def with_next_time(
@@ -48,20 +47,10 @@ def with_next_time(
     untimed = df.where(F.col(ts).isNull()).withColumn(out, F.lit(None).cast("timestamp"))
 
     w = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(ts), *[F.col(c) for c in tie_break])
-    seq = timed.withColumn(out, F.lead(ts).over(w))
-
-    firsts = timed.groupBy(*keys, _BUCKET).agg(F.min(ts).alias(_FIRST))
-    wb = Window.partitionBy(*keys).orderBy(_BUCKET)
-    nexts = firsts.withColumn(_NEXT_FIRST, F.lead(_FIRST).over(wb)).drop(_FIRST)
-
+    seq = timed.withColumns({out: F.lead(ts).over(w), _FIRST: F.min(ts).over(w)})
     inner = seq.where(F.col(out).isNotNull())
-    last = seq.where(F.col(out).isNull()).drop(out)
-    cond = [last[k].eqNullSafe(nexts[k]) for k in keys] + [last[_BUCKET] == nexts[_BUCKET]]
-    last = (
-        last.join(nexts, cond, "left")
-        .select(*[last[c] for c in last.columns], nexts[_NEXT_FIRST].alias(out))
-    )
-    return inner.unionByName(last).drop(_BUCKET).unionByName(untimed)
+    last = seq.where(F.col(out).isNull()).withColumn(out, F.lead(_FIRST).over(Window.partitionBy(*keys).orderBy(_BUCKET)))
+    return inner.unionByName(last).drop(_BUCKET, _FIRST).unionByName(untimed)
 
 
 def with_running_sums(df: DataFrame, key: str, ts: str, sums: dict[str, str], bucket_seconds: int = 86400) -> DataFrame:

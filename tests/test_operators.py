@@ -81,6 +81,12 @@ def test_online_sessions_hand_case(spark):
     assert act[1].total_online_sessions == 3
 
 
+def test_next_time_needs_no_join(spark, capsys):
+    df = spark.createDataFrame([(1, 1)], "d bigint, id bigint").withColumn("t", F.timestamp_seconds("id"))
+    with_next_time(df, ["d"], "t", "nxt", tie_break=["id"]).explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_with_next_time_equals_plain_lead(spark):
     rnd = random.Random(7)
     rows = []
