@@ -81,7 +81,9 @@ def merge_parts(parts: list[DataFrame], key: str, order: str | None = None, smal
         changes = changes.unionByName(part.withColumn(_PART, F.lit(i)))
     keys = changes.select(key).where(F.col(key).isNotNull()).distinct()
     keys = F.broadcast(keys) if small else keys
-    if order is None:
+    if order is None and len(later) == 1:
+        current = later[0]
+    elif order is None:
         current = latest_per_key(changes, key, _PART, tie_break=[]).drop(_PART)
     else:
         current = latest_per_key(first.join(keys, key, "left_semi").select(*first.columns).unionByName(changes.drop(_PART)), key, order)

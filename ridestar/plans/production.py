@@ -103,16 +103,16 @@ def update_star_schema(store: TableStore, raw: dict[str, DataFrame], as_of: dt.d
     # Tables with a row for each trip.
     touched = None if all_trips else broadcast_if_small(work.write("touched_trips", _keys(
         "trip_id", added["trips"], added["payments"], replaced["payments"])))
-    enriched = work.write("trips_enriched", trips.enrich_trips(_of(now["trips"], touched, "trip_id"), cities))
+    def put(name: str, rows: DataFrame) -> DataFrame:
+        return store.write(name, rows) if all_trips else store.append(name, rows, "trip_id")
+
+    enriched = put("trips_enriched", trips.enrich_trips(_of(now["trips"], touched, "trip_id"), cities))
     priced = work.write("priced_trips", trips.priced_trips(enriched, _of(now["payments"], touched, "trip_id"), thresholds))
     fact = trips.fact_columns(priced)
     pipeline.validate_key(fact, "trip_id", "fct_trips")
-    for name, rows in {"trips_enriched": enriched, "trips_flagged": trips.flagged_columns(priced),
-                       "trips_revenue": trips.revenue_columns(priced), "fct_trips": fact}.items():
-        if all_trips:
-            store.write(name, rows)
-        else:
-            store.append(name, rows, "trip_id")
+    for name, rows in {"trips_flagged": trips.flagged_columns(priced), "trips_revenue": trips.revenue_columns(priced),
+                       "fct_trips": fact}.items():
+        put(name, rows)
     enriched = store.read("trips_enriched")
 
     # Totals of the drivers and riders touched.

@@ -238,15 +238,16 @@ class TableStore:
             return self.write(name, rows, step=step)
         kind = f"+{key}" + (f"+{order}" if order else "")
         out = self._put(name, rows, self._next(name), kind, step)
-        self._join_parts(name, kind, whole=out.schema != self._load(chain[-1]).schema)
+        # Without an order the newest part simply counts, so two parts are cheap to read as they are.
+        self._join_parts(name, kind, 2 if order else 3, whole=out.schema != self._load(chain[-1]).schema)
         return out
 
     def _next(self, name: str) -> int:
         attempts = self._attempts(name)
         return attempts[-1].number + 1 if attempts else 1
 
-    def _join_parts(self, name: str, kind: str, whole: bool) -> None:
-        """Join the newest parts while the one before them is no larger than they are together.
+    def _join_parts(self, name: str, kind: str, least: int, whole: bool) -> None:
+        """Join the newest parts, ``least`` or more, while the one before them is no larger than they are together.
 
         ``whole`` joins all of them: after a change of columns, dropped ones must not come back later.
         """
@@ -255,7 +256,7 @@ class TableStore:
         at = len(chain) - 1
         while at and (whole or sizes[at - 1] <= sum(sizes[at:])):
             at -= 1
-        if at == len(chain) - 1:
+        if len(chain) - at < (2 if whole else least):
             return
         first = chain[at].number if chain[at].first is None else chain[at].first
         self._put(name, self._merged(chain[at:]), self._next(name), f"-{first}" + (kind if at else ""))

@@ -43,6 +43,14 @@ def test_parts_equal_a_dictionary(spark, tmp_path):
     assert len(store._chain("t")) <= 4
 
 
+def test_a_second_part_of_like_size_is_not_joined_at_once(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for i in range(2):
+        store.append("t", spark.range(i * 500, i * 500 + 1000).selectExpr("id as k", f"{i}L as v", "'x' as x"), "k")
+    assert len(store.versions("t")) == 2
+    assert rows(store.read("t").groupBy("v").count()) == [(0, 500), (1, 1000)]
+
+
 def test_a_dropped_column_does_not_come_back(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.append("t", spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], SCHEMA), "k")
