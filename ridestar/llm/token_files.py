@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
 from ridestar.llm.scratch import Scratch, step_settings
-from ridestar.llm.shingles import chunks
+from ridestar.llm.shingles import chunks, text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
@@ -144,12 +145,54 @@ def _expanded(rules: np.ndarray, first_rule: int) -> np.ndarray:
 
 
 # -- encoding ------------------------------------------------------------------------------------
+def _byte_kinds() -> np.ndarray:
+    """For every byte: 0 white space, 1 ASCII letter, 2 other ASCII, 3 apostrophe, 4 part of a longer character."""
+    kinds = np.full(256, 4, np.uint8)
+    kinds[:128] = 2
+    kinds[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = 0
+    kinds[65:91] = kinds[97:123] = 1
+    kinds[ord("'")] = 3
+    return kinds
+
+
+_KINDS = _byte_kinds()
+
+
+def split_words(texts: pa.Array, special: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """(words and marks of all texts, edges of each text among them) of an array without nulls.
+
+    A to Z become lower case, except before characters that may combine with the
+    letter.  An apostrophe stays with the letters after it.  Where one of the ``special``
+    tokens occurs, only white space separates words and case is kept.
+    """
+    data, edges = text_bytes(texts)
+    raw = data.tobytes().lower()
+    kinds = _KINDS[data]
+    solid = kinds != 0
+    begins = solid.copy()
+    begins[1:] &= ~solid[:-1]
+    if not any(s in raw for s in special):
+        after = np.append(data[1:], 0)[:len(data)]
+        data = np.where((after < 0x80) | (after == 0xC3), np.frombuffer(raw, np.uint8), data)
+        # U+00C0 to U+00FF are letters too, but for the signs of multiplication and division.
+        letter = kinds == 1
+        letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        mark = (kinds == 2) | (kinds == 3)
+        begins[1:] |= (letter[:-1] & mark[1:]) | ((kinds[:-1] == 2) & (kinds[1:] == 1))
+    first = edges[:-1][edges[:-1] < len(data)]
+    begins[first] = solid[first]
+    at = np.flatnonzero(begins)
+    offsets = np.append(np.cumsum(solid)[at] - 1, np.count_nonzero(solid)).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(data[solid]))
+    return words, np.searchsorted(at, edges)
+
+
 class WordEncoder:
     """Encodes batches of texts by encoding each distinct word once.
 
-    The vocabulary drops white space and never joins characters across it, so a
-    text's ids are those of its words in order.  Words seen before are kept, up
-    to ``CACHED_WORDS`` of them.
+    The vocabulary drops white space, ignores case and never joins letters with
+    punctuation, so a text's ids are those of its words and marks in order.  Words
+    seen before are kept, up to ``CACHED_WORDS`` of them.
     """
 
     def __init__(self, vocabulary: str):
@@ -157,25 +200,23 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.size = self.tokenizer.get_vocab_size()
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = pa.array([], pa.string())
         self.lengths, self.pool = np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(number of ids of each word, all their ids)."""
         lengths, pool = [np.zeros(0, np.int32)], [np.zeros(0, np.uint32)]
-        for at in range(0, len(words), 1000):
-            part = words[at:at + 1000]
-            made = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            begins = np.cumsum([0] + [len(w) + 1 for w in part])
-            lengths.append(np.diff(np.searchsorted([o[0] for o in made.offsets], begins)).astype(np.int32))
-            pool.append(np.array(made.ids, np.uint32))
+        for at in range(0, len(words), 5000):
+            made = [e.ids for e in self.tokenizer.encode_batch_fast(words[at:at + 5000], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, made), np.int32, len(made)))
+            pool.append(np.fromiter(chain.from_iterable(made), np.uint32))
         return np.concatenate(lengths), np.concatenate(pool)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text)."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        per_text = pc.list_value_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
-        coded = words.flatten().dictionary_encode()
+        words, edges = split_words(pc.fill_null(texts, ""), self.special)
+        coded = words.dictionary_encode()
         place = pc.index_in(coded.dictionary, value_set=self.words)
         new = coded.dictionary.filter(place.is_null())
         known = len(self.words)
@@ -190,8 +231,7 @@ class WordEncoder:
         n = lengths[index].astype(np.int64)
         upto = np.append(0, np.cumsum(n))
         ids = pool[np.arange(upto[-1]) + np.repeat(begins[index] - upto[:-1], n)]
-        last = np.cumsum(per_text)
-        return ids, upto[last] - upto[last - per_text]
+        return ids, np.diff(upto[edges])
 
 
 _encoders: dict[int, WordEncoder] = {}

@@ -48,6 +48,22 @@ def test_words_encode_as_whole_texts(tokenizer, encoder, texts):
     assert got == [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+@pytest.mark.parametrize("text", [
+    "T\u0308x t\u0308x H\u05b0\u0331", "DON'T rock'N'roll !'s x'sb 'Tis", "\u0130. I\u0307, =\u0338a <\u0338", "a\u00d7b \u00c9T\u00c9! \u00f7,",
+    "x<|endoftext|>Y, z", "x<|ENDOFTEXT|>Y, z", "(A1b2)$$$c d\u00a0E\u2003f\x1cG"])
+def test_words_and_marks_encode_as_whole_texts(tokenizer, encoder, text):
+    import pyarrow as pa
+    assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_words_are_encoded_once_whatever_their_case_and_marks():
+    import pyarrow as pa
+    with open(VOCABULARY_FILE, encoding="utf-8") as f:
+        encoder = WordEncoder(f.read())
+    encoder.encode(pa.array(["River river, RIVER. (river)", "rivi\u00e8re, river,"]))
+    assert sorted(encoder.words.to_pylist()) == ["(", ")", ",", ".", "river", "rivi\u00e8re"]
+
+
 @pytest.mark.parametrize("shard_ids", [4_000_000, 300])
 def test_files(spark, make_docs, tokenizer, monkeypatch, shard_ids):
     monkeypatch.setattr(token_files, "SHARD_IDS", shard_ids)
