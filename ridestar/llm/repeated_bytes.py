@@ -34,7 +34,11 @@ MATCH_BYTES = 50
 GRAM_BYTES = 16
 BUCKET_BITS = 8
 BITMAP_BITS = 27
-PACK_BYTES = 16_000_000
+PACK_BYTES = 8_000_000
+#: Each part of the index is worked through in 2**SLOT_BITS slots, one after another.
+SLOT_BITS = 4
+#: Texts handled at once; their hashes take many times that.
+CHUNK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _LAST = np.iinfo(np.int64).max
@@ -124,7 +128,7 @@ def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     low = np.uint64(0xFFFFFFFF)
     for batch in batches:
         places, hashes = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-        for part in chunks(batch.column(2)):
+        for part in chunks(batch.column(2), CHUNK_BYTES):
             data, _, place, begin, n = _spans(part)
             places.append(place)
             hashes.append(_span_hashes(data, begin, n) & low)
@@ -140,13 +144,20 @@ def _list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(bucket, places) to (bucket, bits): which places of the bucket occur more than once, then which with unlike spans."""
-    bits: dict[int, np.ndarray] = {}
-    levels: dict[int, SuffixLevels] = {}
-    size = 1 << (BITMAP_BITS - BUCKET_BITS)
+    """(bucket, places) to (bucket, bits): which places of the bucket occur more than once, then which with unlike spans.
+
+    Rows come in the order of their buckets, so only one bucket's places are held at a time.
+    """
+    def packed(bucket: int, marks: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "bits": pa.array([np.packbits(marks).tobytes()], pa.binary())})
+
+    current, known, marks = None, SuffixLevels(), None
     for batch in batches:
         for bucket, places in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            known = levels.setdefault(bucket, SuffixLevels())
+            if bucket != current:
+                if current is not None:
+                    yield packed(current, marks)
+                current, known, marks = bucket, SuffixLevels(), np.zeros((2, 1 << (BITMAP_BITS - BUCKET_BITS)), bool)
             found = np.frombuffer(places.as_buffer(), "<u8")
             # The level keeps one span hash of each place; any other one there differs from it.
             span = (found & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -156,17 +167,16 @@ def _mark_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             least, most, before = span[begins], span[begins + n - 1], known.first_documents(keys)
             again = (n > 1) | (before < _LAST)
             unlike = (least != most) | ((before < _LAST) & (before != least))
-            marks = bits.setdefault(bucket, np.zeros((2, size), bool))
             for mark, where in zip(marks, (again, unlike), strict=True):
                 mark[(keys[where] >> np.uint64(32 - BITMAP_BITS + BUCKET_BITS)).astype(np.int64)] = True
             known.add(keys, least)
-    yield pa.RecordBatch.from_pydict({"bucket": pa.array(list(bits), pa.int32()),
-                                      "bits": pa.array([np.packbits(b).tobytes() for b in bits.values()], pa.binary())})
+    if current is not None:
+        yield packed(current, marks)
 
 
 def repeated_places(docs: DataFrame) -> np.ndarray:
     """Two bitmaps over hash prefixes of places: those that occur more than once, and with unlike spans; 32 MB whatever the corpus."""
-    found = (docs.mapInArrow(_list_places, "bucket int, places binary").repartition("bucket")
+    found = (docs.mapInArrow(_list_places, "bucket int, places binary").repartition("bucket").sortWithinPartitions("bucket")
              .mapInArrow(_mark_repeated, "bucket int, bits binary"))
     bitmaps = np.zeros((2, 1 << BUCKET_BITS, 1 << (BITMAP_BITS - BUCKET_BITS - 3)), np.uint8)
     for row in Scratch(docs.sparkSession, "repeated_places").keep(found, "places").toLocalIterator():
@@ -189,7 +199,7 @@ def _send_spans(bitmaps: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Itera
     """
     for batch in batches:
         done = 0
-        for part in chunks(batch.column(2)):
+        for part in chunks(batch.column(2), CHUNK_BYTES):
             data, edges, place, begin, n = _spans(part)
             some = np.flatnonzero(_marked(bitmaps[0], place))
             place, begin, n = place[some], begin[some], n[some]
@@ -223,7 +233,8 @@ def _packed(parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         spread = mixed(document * np.uint64(_BASE) + spans["begin"].to_numpy().view(np.uint64))
         part = (np.where(pc.is_null(spans["span"]).to_numpy(), spread, mixed(place)) % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
-        spans = spans.drop_columns("place").take(pa.array(order)).combine_chunks()
+        slot = pa.array((mixed(place) >> np.uint64(64 - SLOT_BITS)).astype(np.int8))
+        spans = spans.drop_columns("place").append_column("slot", slot).take(pa.array(order)).combine_chunks()
         edges = np.searchsorted(part[order], np.arange(parts + 1))
         filled = np.flatnonzero(np.diff(edges))
         packed = []
@@ -253,46 +264,61 @@ def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans in the order of their documents to (doc_id, content, begin, end) of bytes that an earlier document has."""
-    levels, whole = SuffixLevels(), SuffixLevels()
-    for batch in batches:
-        known = batch.filter(batch.column("span").is_null())
-        found = [(known.column("doc_id"), known.column("content"), known.column("begin").to_numpy(),
-                  known.column("begin").to_numpy() + known.column("suffixes").to_numpy() + MATCH_BYTES - 1)]
-        length = pc.fill_null(pc.binary_length(batch.column("span")), 0)
-        hashed = batch.filter(pc.equal(length, 8))
-        if hashed.num_rows:
-            keys = np.frombuffer(b"".join(hashed.column("span").to_pylist()), np.uint64)
-            document = pc.fill_null(hashed.column("doc_id"), _LAST).to_numpy(zero_copy_only=False)
-            own, first = distinct_first(keys, document)
-            first = np.minimum(first, whole.first_documents(own))
-            whole.add(own, first)
-            again = hashed.filter(pa.array(first[np.searchsorted(own, keys)] < document))
-            found.append((again.column("doc_id"), again.column("content"), again.column("begin").to_numpy(),
-                          again.column("begin").to_numpy() + again.column("suffixes").to_numpy() + MATCH_BYTES - 1))
-        new = batch.filter(pc.greater_equal(length, MATCH_BYTES))
-        if new.num_rows:
-            n = new.column("suffixes").to_numpy()
-            data = np.frombuffer(b"".join(new.column("span").to_pylist()), np.uint8)
-            row = np.repeat(np.arange(len(n)), n)
-            within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-            at = within + np.repeat(np.cumsum(n + MATCH_BYTES - 1) - (n + MATCH_BYTES - 1), n)
-            keys = fingerprints(data, MATCH_BYTES)[at]
-            document = pc.fill_null(new.column("doc_id"), _LAST).to_numpy(zero_copy_only=False)[row]
-            own, first = distinct_first(keys, document)
-            first = np.minimum(first, levels.first_documents(own))
-            again = first[np.searchsorted(own, keys)] < document
-            levels.add(own, first)
-            # Neighbouring suffixes that repeat cover one stretch of bytes.
-            same = np.append(False, row[1:] == row[:-1])
-            begins = np.flatnonzero(again & ~(same & np.append(False, again[:-1])))
-            ends = np.flatnonzero(again & ~np.append(same[1:] & again[1:], False))
-            offset = new.column("begin").to_numpy()[row]
-            rows = pa.array(row[begins])
-            found.append((new.column("doc_id").take(rows), new.column("content").take(rows), (offset + within)[begins],
-                          (offset + within)[ends] + MATCH_BYTES))
-        for doc_id, content, begin, end in found:
-            yield pa.RecordBatch.from_pydict({"doc_id": doc_id, "content": content, "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
+    """Spans in the order of their slots and documents to (doc_id, content, begin, end) of bytes that an earlier document has.
+
+    Equal suffixes share a slot, so the levels of a slot are dropped once the next one begins.
+    """
+    current, levels, whole = None, SuffixLevels(), SuffixLevels()
+    for spans in batches:
+        slots = spans.column("slot").to_numpy()
+        edges = [0, *(np.flatnonzero(np.diff(slots)) + 1).tolist(), len(slots)]
+        for first, last in zip(edges[:-1], edges[1:], strict=True):
+            if first == last:
+                continue
+            if slots[first] != current:
+                current, levels, whole = slots[first], SuffixLevels(), SuffixLevels()
+            yield from _match_slot(levels, whole, spans.slice(first, last - first))
+
+
+def _match_slot(levels: SuffixLevels, whole: SuffixLevels, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Matches of some spans of one slot with earlier ones in ``levels``, or in ``whole`` where hashes stand for spans."""
+    known = batch.filter(batch.column("span").is_null())
+    found = [(known.column("doc_id"), known.column("content"), known.column("begin").to_numpy(),
+              known.column("begin").to_numpy() + known.column("suffixes").to_numpy() + MATCH_BYTES - 1)]
+    length = pc.fill_null(pc.binary_length(batch.column("span")), 0)
+    hashed = batch.filter(pc.equal(length, 8))
+    if hashed.num_rows:
+        keys = np.frombuffer(b"".join(hashed.column("span").to_pylist()), np.uint64)
+        document = pc.fill_null(hashed.column("doc_id"), _LAST).to_numpy(zero_copy_only=False)
+        own, first = distinct_first(keys, document)
+        first = np.minimum(first, whole.first_documents(own))
+        whole.add(own, first)
+        again = hashed.filter(pa.array(first[np.searchsorted(own, keys)] < document))
+        found.append((again.column("doc_id"), again.column("content"), again.column("begin").to_numpy(),
+                      again.column("begin").to_numpy() + again.column("suffixes").to_numpy() + MATCH_BYTES - 1))
+    new = batch.filter(pc.greater_equal(length, MATCH_BYTES))
+    if new.num_rows:
+        n = new.column("suffixes").to_numpy()
+        data = np.frombuffer(b"".join(new.column("span").to_pylist()), np.uint8)
+        row = np.repeat(np.arange(len(n)), n)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        at = within + np.repeat(np.cumsum(n + MATCH_BYTES - 1) - (n + MATCH_BYTES - 1), n)
+        keys = fingerprints(data, MATCH_BYTES)[at]
+        document = pc.fill_null(new.column("doc_id"), _LAST).to_numpy(zero_copy_only=False)[row]
+        own, first = distinct_first(keys, document)
+        first = np.minimum(first, levels.first_documents(own))
+        again = first[np.searchsorted(own, keys)] < document
+        levels.add(own, first)
+        # Neighbouring suffixes that repeat cover one stretch of bytes.
+        same = np.append(False, row[1:] == row[:-1])
+        begins = np.flatnonzero(again & ~(same & np.append(False, again[:-1])))
+        ends = np.flatnonzero(again & ~np.append(same[1:] & again[1:], False))
+        offset = new.column("begin").to_numpy()[row]
+        rows = pa.array(row[begins])
+        found.append((new.column("doc_id").take(rows), new.column("content").take(rows), (offset + within)[begins],
+                      (offset + within)[ends] + MATCH_BYTES))
+    for doc_id, content, begin, end in found:
+        yield pa.RecordBatch.from_pydict({"doc_id": doc_id, "content": content, "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -301,8 +327,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = docs.mapInArrow(lambda batches: _packed(parts, _send_spans(bitmaps.value, batches)), "part int, packed binary")
     return (packed.repartitionById(parts, F.col("part"))
-            .mapInArrow(_unpacked, "doc_id bigint, content bigint, begin bigint, suffixes bigint, span binary")
-            .sortWithinPartitions(F.col("doc_id").asc_nulls_last())
+            .mapInArrow(_unpacked, "doc_id bigint, content bigint, begin bigint, suffixes bigint, span binary, slot tinyint")
+            .sortWithinPartitions("slot", F.col("doc_id").asc_nulls_last())
             .mapInArrow(_match, "doc_id bigint, content bigint, begin bigint, end bigint"))
 
 

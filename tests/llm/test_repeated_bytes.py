@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from ridestar.llm import repeated_bytes, shingles
 from ridestar.llm.repeated_bytes import SuffixLevels, distinct_first, removal_report
@@ -58,6 +59,33 @@ def test_copied_passages_travel_as_hashes(make_docs):
     assert 0 < size < 20 * len(passage)
 
 
+def test_one_bucket_of_places_is_held_at_a_time():
+    def rows():
+        for bucket in range(3):
+            for places in ([7 << 32 | 1, 9 << 32 | 1], [7 << 32 | 1, 9 << 32 | 2]):
+                begun.append(bucket)
+                yield pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "places": [np.array(places, "<u8").tobytes()]})
+
+    begun = []
+    marked = [(b["bucket"][0].as_py(), begun[-1]) for b in repeated_bytes._mark_repeated(rows())]
+    assert marked == [(0, 1), (1, 2), (2, 2)]
+
+
+def test_levels_of_a_slot_are_dropped_with_it(monkeypatch):
+    def spans(slot):
+        rng = np.random.default_rng(slot)
+        return pa.RecordBatch.from_pydict({
+            "doc_id": [1, 2], "content": [0, 0], "begin": [0, 5], "suffixes": [11, 11],
+            "span": [bytes(rng.integers(97, 120, 60).tolist())] * 2, "slot": pa.array([slot] * 2, pa.int8())})
+
+    held, add = [], SuffixLevels.add
+    monkeypatch.setattr(SuffixLevels, "add", lambda self, *new: (add(self, *new), held.append(sum(len(k) for k, _ in self.levels))))
+    batch = pa.Table.from_batches([spans(i) for i in range(4)]).combine_chunks().to_batches()[0]
+    found = [r for b in repeated_bytes._match(iter([batch])) for r in b.to_pylist()]
+    assert found == [{"doc_id": 2, "content": 0, "begin": 5, "end": 65}] * 4
+    assert max(held) == 11
+
+
 def test_levels_grow_geometrically():
     rng = np.random.default_rng(1)
     levels, first = SuffixLevels(), {}
